@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -15,23 +16,35 @@ COUNTS_SCHEMA = T.StructType([T.StructField("report", T.StringType(), False),
 
 
 def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
-    """Write one dataset (replacing earlier output) and return its row count,
-    read back from what was written."""
-    spark = df.sparkSession
+    """Write one dataset (replacing earlier output) and return its row count.
+
+    The count is observed while the rows are written (an ``Observation``
+    metric), so no second pass over the output is needed.
+    """
+    observed = Observation(f"rows:{path}")
+    out = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if fmt == "csv":
-        write_csv(df, path)
-        return spark.read.option("header", True).csv(path).count()
-    df.write.mode("overwrite").format(fmt).save(path)
-    return spark.read.format(fmt).load(path).count()
+        write_csv(out, path)
+    else:
+        out.write.mode("overwrite").format(fmt).save(path)
+    return int(observed.get["rows"])
 
 
 def write_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", parallel_jobs: int = 4) -> DataFrame:
     """Write each named dataset to ``<root>/<name>`` and return a
-    ``(report, rows)`` table. Rerunning replaces every output, so a job
-    restarted after a stop ends with the same files and no duplicates."""
-    counts = [(name, write_dataset(df, f"{root.rstrip('/')}/{name}", fmt)) for name, df in datasets.items()]
-    return spark.createDataFrame(counts, COUNTS_SCHEMA)
+    ``(report, rows)`` table.
+
+    Datasets are independent, so up to ``parallel_jobs`` writes are
+    submitted at once and share the executors. Rerunning replaces every
+    output, so a job restarted after a stop ends with the same files and no
+    duplicates.
+    """
+    base = root.rstrip("/")
+    names = list(datasets)
+    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+        counts = list(pool.map(lambda n: write_dataset(datasets[n], f"{base}/{n}", fmt), names))
+    return spark.createDataFrame(list(zip(names, counts)), COUNTS_SCHEMA)
 
 
 def write_report_bundle(spark: SparkSession, reports: Mapping[str, DataFrame], root: str, run_id: str,
