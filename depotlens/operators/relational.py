@@ -177,6 +177,18 @@ def page(df: DataFrame, order: Sequence[Column], number: int, size: int = 25,
     return numbered.filter(F.col(name) > (number - 1) * size)
 
 
+def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Order rows by ``keys`` ascending with missing values last. Meant for
+    the sink only (a distributed range sort); nothing upstream relies on
+    row order."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def sorted_distinct(df: DataFrame, col: str) -> DataFrame:
+    """The distinct non-missing values of a column, in ascending order."""
+    return df.select(col).dropna().distinct().orderBy(col)
+
+
 # --- reshaping ---------------------------------------------------------------
 
 def to_long(df: DataFrame, ids: Sequence[str], cols: Sequence[str], name_col: str,

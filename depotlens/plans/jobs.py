@@ -21,6 +21,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from depotlens.operators.relational import sort_rows
 from depotlens.plans import dashboard, sales, sensors
 from depotlens.session import checkpoint_root
 from depotlens.sources.csv import read_csv, read_logger_folders
@@ -48,10 +49,12 @@ def build_fact_table(spark: SparkSession, tables_dir: str, out_root: str, start:
     quarantined sales beside it; return the fact read back."""
     tables = load_sales_tables(spark, tables_dir)
     fact_path = f"{out_root}/sales_fact"
-    sales.write_sales_fact(sales.sales_fact(tables, start, end), fact_path)
+    fact = sales.sales_fact(tables, start, end)
+    sales.write_sales_fact(fact, fact_path)
     sales.sales_without_lines(tables, start, end).write.mode("overwrite").parquet(
         f"{out_root}/sales_without_lines")
-    return spark.read.parquet(fact_path).select(*sales.FACT_COLUMNS)
+    # Read back with the declared schema: partition values are not re-inferred.
+    return spark.read.schema(fact.schema).parquet(fact_path).select(*sales.FACT_COLUMNS)
 
 
 def scorecard_digest(scorecard: DataFrame, as_of: str = sales.AS_OF) -> DataFrame:
@@ -74,7 +77,8 @@ def sales_report_run(spark: SparkSession, tables_dir: str, out_root: str | None
     root = (out_root or _default_root(spark, "sales_report_run")).rstrip("/")
     fact = build_fact_table(spark, tables_dir, root, start, end)
     reports = {name: sales.run_fact_report(name, fact, as_of) for name in sales.FACT_REPORTS}
-    counts = write_datasets(spark, reports, f"{root}/reports", fmt="csv")
+    ordered = {name: sort_rows(df, sales.REPORT_ORDER[name]) for name, df in reports.items()}
+    counts = write_datasets(spark, ordered, f"{root}/reports", fmt="csv")
     write_report_bundle(spark, {n: reports[n] for n in BUNDLE_REPORTS}, f"{root}/bundle",
                         _run_id(start, end, as_of))
     scorecard_digest(reports["daily_scorecard"], as_of).write.mode("overwrite").parquet(f"{root}/digest")
@@ -128,7 +132,9 @@ def sensor_readings_merge(spark: SparkSession, logger_root: str, out_path: str |
     if out_path is None:
         return merged
     merged.hint("rebalance", "site").write.mode("overwrite").partitionBy("site").parquet(out_path)
-    return spark.read.parquet(out_path).select(*merged.columns)
+    # Read back with the declared schema so site names stay text, never
+    # re-inferred as numbers or dates from the folder names.
+    return spark.read.schema(merged.schema).parquet(out_path).select(*merged.columns)
 
 
 def temperature_report(spark: SparkSession, logger_root: str, out_root: str | None = None,

@@ -499,6 +499,26 @@ FACT_REPORTS = {
     "daily_scorecard": daily_scorecard,
     "terminal_yesterday": terminal_yesterday,
 }
+# Columns each published report is sorted by (dates first, as mailed).
+REPORT_ORDER = {
+    "terminal_month": ["terminal_name", "month_name"],
+    "customer_terminal_day": ["sale_date", "customer_name", "vreg_no", "terminal_name"],
+    "terminal_day": ["sale_date", "terminal_name"],
+    "vehicle_terminal_yesterday": ["sale_date", "vreg_no", "terminal_name"],
+    "vehicle_day_period": ["sale_date", "vreg_no"],
+    "vehicle_yesterday": ["sale_date", "vreg_no"],
+    "vehicle_count_yesterday": [],
+    "long_shifts": ["sale_date", "vreg_no"],
+    "long_shifts_running": ["sale_date", "vreg_no", "vehicle_model", "load_capacity"],
+    "vehicle_day": ["sale_date", "vreg_no"],
+    "daily_all": ["sale_date"],
+    "vehicle_day_all": ["sale_date", "vreg_no"],
+    "daily_utilisation": ["sale_date"],
+    "daily_active_vehicles": ["sale_date"],
+    "daily_totals": ["sale_date"],
+    "daily_scorecard": ["sale_date"],
+    "terminal_yesterday": ["sale_date", "terminal_name"],
+}
 AS_OF_REPORTS = {"vehicle_terminal_yesterday", "vehicle_yesterday", "vehicle_count_yesterday", "long_shifts",
                  "long_shifts_running", "terminal_yesterday", "vehicle_month_to_date"}
 
