@@ -270,7 +270,7 @@ def driver_names(staff: DataFrame) -> DataFrame:
 
 # --- reports over the fact ------------------------------------------------------
 
-def _refill_outright_total(prefix_cols=True):
+def _refill_outright_total():
     refills = F.sum(F.col("refill_6kg") + F.col("refill_13kg") + F.col("refill_50kg"))
     outright = F.sum(F.col("outright_6kg") + F.col("outright_13kg") + F.col("outright_50kg"))
     return refills.alias("refills"), outright.alias("outright")
@@ -479,6 +479,36 @@ def terminal_yesterday(fact: DataFrame, as_of: str = AS_OF) -> DataFrame:
     return standard_report(df, ["terminal_name", "sale_date"])
 
 
+def daily_sales_by_size(fact: DataFrame) -> DataFrame:
+    """All vehicles; per date: refills and outrights of each cylinder size,
+    accessories sold and total cylinder units (the size mix behind the
+    daily scorecard)."""
+    accessories = ("sold_burner", "sold_grill", "sold_hose_pipe", "sold_regulator")
+    out = fact.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in UNIT_COLUMNS],
+                                        *[F.sum(c).alias(c) for c in accessories])
+    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
+    return out.withColumn("total_sales", total)
+
+
+def route_month(fact: DataFrame) -> DataFrame:
+    """Rule B (market vehicles, no shop routes); per route, region, year and
+    month: visits, customers served, trips, units and drop size per visit."""
+    df = exclude_assets(fact, "B").withColumn("year", F.year("sale_date").cast("int"))
+    keys = ["route_name", "region", "year", "month_number"]
+    refills, outright = _refill_outright_total()
+    out = df.groupBy(*keys).agg(distinct_count("sale_id").alias("visits"),
+                                distinct_count("customer_id").alias("served"),
+                                distinct_count("trip_id").alias("trips"), refills, outright)
+    out = out.withColumn("total_sales", F.col("refills") + F.col("outright"))
+    return out.withColumn("drop_size", ratio_half_even("total_sales", "visits"))
+
+
+def driver_day(fact: DataFrame) -> DataFrame:
+    """Rule A; per driver (payroll number and display name) and day:
+    standard measures, the driver-level view of the vehicle-day report."""
+    return standard_report(exclude_assets(fact, "A"), ["payroll_number", "driver_name", "sale_date"])
+
+
 # Every report over the fact, in publishing order.
 FACT_REPORTS = {
     "terminal_month": terminal_month,
@@ -619,6 +649,18 @@ def daily_scorecard_from_tables(spark, tables_dir):
     return daily_scorecard(_fact(spark, tables_dir))
 
 
+def daily_sales_by_size_from_tables(spark, tables_dir):
+    return daily_sales_by_size(_fact(spark, tables_dir))
+
+
+def route_month_from_tables(spark, tables_dir):
+    return route_month(_fact(spark, tables_dir))
+
+
+def driver_day_from_tables(spark, tables_dir):
+    return driver_day(_fact(spark, tables_dir))
+
+
 def terminal_yesterday_from_tables(spark, tables_dir):
     return terminal_yesterday(_fact(spark, tables_dir))
 

@@ -51,3 +51,8 @@ WHERE date BETWEEN DATE '2021-03-01' AND DATE '2021-09-30'"""
 
 SENSOR_READINGS_MERGE = """
 SELECT site, date_time, date, month, year, temperature1, temperature2 FROM sensor_reading"""
+
+PROBE_GAP = f"""
+SELECT site, date, temperature1, temperature2,
+  CAST(CAST(temperature2 AS DECIMAL(12, 2)) - CAST(temperature1 AS DECIMAL(12, 2)) AS DOUBLE) AS gap
+FROM ({DAILY_MEANS})"""
