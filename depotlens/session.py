@@ -48,14 +48,17 @@ def build_session(master: str | None = None, app_name: str = "depotlens",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs write intermediate tables and default outputs below it. When the
-    session has no such setting (a laptop or a test), a fresh folder is
-    made and registered as the checkpoint folder, so later calls agree.
+    Jobs write intermediate tables and default outputs below it. When a
+    local session has no such setting (a laptop or a test), a fresh folder
+    is made and registered as the checkpoint folder, so later calls agree;
+    on a cluster the setting is required, since executors must share it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         root = tempfile.mkdtemp(prefix="depotlens-")
         log.warning("spark.checkpoint.dir is unset; using %s", root)
         spark.sparkContext.setCheckpointDir(root)

@@ -65,3 +65,10 @@ def test_vehicle_day_totals_row(spark):
     assert len(total) == 1 and total[0].total_sales == 15 and total[0].time_start is None
     empty = sales.vehicle_day_totals(fact.limit(0)).collect()
     assert len(empty) == 1 and empty[0].total_sales == 0 and empty[0].load_capacity == 0
+
+
+def test_one_terminal_per_trip_keeps_lowest(spark):
+    fact = sales.sales_fact(sales_tables(spark), one_terminal_per_trip=True)
+    rows = fact.filter("sale_id = 4").collect()
+    assert [(r.terminal_id, r.terminal_name) for r in rows] == [(101, "T1")]
+    assert fact.count() == 5
