@@ -180,7 +180,9 @@ def page(df: DataFrame, order: Sequence[Column], number: int, size: int = 25,
 def sort_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Order rows by ``keys`` ascending with missing values last. Meant for
     the sink only (a distributed range sort); nothing upstream relies on
-    row order."""
+    row order. With no keys the rows are returned as they are."""
+    if not keys:
+        return df
     return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
 
 

@@ -18,6 +18,7 @@ def test_sorted_distinct_and_sort_rows(spark):
     df = spark.createDataFrame([(3,), (None,), (1,), (3,)], "v int")
     assert [r.v for r in R.sorted_distinct(df, "v").collect()] == [1, 3]
     assert [r.v for r in R.sort_rows(df, ["v"]).collect()] == [1, 3, 3, None]
+    assert R.sort_rows(df, []).count() == 4
 
 
 def test_union_by_name_fills_missing(spark):
