@@ -31,7 +31,7 @@ def write_dataset(df: DataFrame, path: str, fmt: str = "parquet") -> int:
 
 
 def write_datasets(spark: SparkSession, datasets: Mapping[str, DataFrame], root: str,
-                   fmt: str = "parquet", parallel_jobs: int = 4) -> DataFrame:
+                   fmt: str = "parquet", parallel_jobs: int = 8) -> DataFrame:
     """Write each named dataset to ``<root>/<name>`` and return a
     ``(report, rows)`` table.
 
