@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.functions.expressions import distinct_count
+from depotlens.functions.expressions import distinct_count, row_total
 
 # --- market-vehicle rules ---------------------------------------------------
 
@@ -108,26 +108,26 @@ def activity_measures() -> list[Column]:
 
 
 def unit_measures() -> list[Column]:
-    """Sums of the six unit columns and their total."""
+    """Sums of the six unit columns."""
     return [F.sum(c).alias(c) for c in UNIT_COLUMNS]
 
 
 def span_measures() -> list[Column]:
+    """Earliest and latest selling time of day of a group."""
     return [F.min("time_of_day").alias("time_start"), F.max("time_of_day").alias("time_end")]
 
 
 def standard_report(df: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Group by ``keys`` and compute the standard measure set: activity,
-    units, total sales and the selling-time span."""
-    out = df.groupBy(*keys).agg(*activity_measures(), *unit_measures(), *span_measures(), *extra)
-    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
-    out = out.withColumn("total_sales", total)
-    out = out.withColumn("time_in_market", (F.col("time_end") - F.col("time_start")).cast("int"))
-    extra_names = [c for c in out.columns
-                   if c not in set(keys) | {"routes_served", "trips", "visits", "total_sales",
-                                            "time_start", "time_end", "time_in_market", *UNIT_COLUMNS}]
-    return out.select(*keys, "routes_served", "trips", "visits", *UNIT_COLUMNS, "total_sales",
-                      "time_start", "time_end", "time_in_market", *extra_names)
+    units, total sales and the selling-time span, then any ``extra``
+    aggregates."""
+    measures = [*activity_measures(), *unit_measures(), *span_measures()]
+    out = df.groupBy(*keys).agg(*measures, *extra)
+    extra_names = out.columns[len(keys) + len(measures):]
+    return out.select(*keys, "routes_served", "trips", "visits", *UNIT_COLUMNS,
+                      row_total(UNIT_COLUMNS).alias("total_sales"), "time_start", "time_end",
+                      (F.col("time_end") - F.col("time_start")).cast("int").alias("time_in_market"),
+                      *extra_names)
 
 
 # --- windows -----------------------------------------------------------------

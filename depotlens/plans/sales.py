@@ -30,6 +30,7 @@ from depotlens.functions.expressions import (
     distinct_count,
     full_name,
     ratio_half_even,
+    row_total,
     size_code,
     sum_by_code,
     trim_text,
@@ -311,7 +312,7 @@ def customer_terminal_day(fact: DataFrame) -> DataFrame:
 def terminal_day(fact: DataFrame) -> DataFrame:
     """Rule A; per terminal and date: total sales and selling-time span."""
     df = exclude_assets(fact, "A")
-    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
+    total = row_total(UNIT_COLUMNS)
     out = df.groupBy("terminal_name", "sale_date").agg(
         F.sum(total).alias("total_sales"), F.min("time_of_day").alias("time_start"),
         F.max("time_of_day").alias("time_end"))
@@ -397,7 +398,7 @@ def daily_all(fact: DataFrame) -> DataFrame:
                                         *[F.sum(c).alias(c) for c in UNIT_COLUMNS],
                                         F.min("time_of_day").alias("time_start"),
                                         F.max("time_of_day").alias("time_end"))
-    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
+    total = row_total(UNIT_COLUMNS)
     out = out.withColumn("total_sales", total)
     return out.select("sale_date", "visits", "assets", *UNIT_COLUMNS, "total_sales",
                       ratio_half_even("total_sales", "assets").alias("avg_sales_per_asset"),
@@ -437,7 +438,7 @@ def daily_active_vehicles(fact: DataFrame) -> DataFrame:
 
 def daily_totals(fact: DataFrame) -> DataFrame:
     """All vehicles; per date: total units, outright units and visits."""
-    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
+    total = row_total(UNIT_COLUMNS)
     return fact.groupBy("sale_date").agg(F.sum(total).alias("total_sales"), _sold_outright(),
                                          F.count_distinct("sale_id").alias("visits"))
 
@@ -486,7 +487,7 @@ def daily_sales_by_size(fact: DataFrame) -> DataFrame:
     accessories = ("sold_burner", "sold_grill", "sold_hose_pipe", "sold_regulator")
     out = fact.groupBy("sale_date").agg(*[F.sum(c).alias(c) for c in UNIT_COLUMNS],
                                         *[F.sum(c).alias(c) for c in accessories])
-    total = sum((F.col(c) for c in UNIT_COLUMNS[1:]), F.col(UNIT_COLUMNS[0]))
+    total = row_total(UNIT_COLUMNS)
     return out.withColumn("total_sales", total)
 
 
