@@ -44,17 +44,35 @@ def _run_id(start: str, end: str, as_of: str) -> str:
 # --- sales ---------------------------------------------------------------------
 
 def build_fact_table(spark: SparkSession, tables_dir: str, out_root: str, start: str = sales.PERIOD_START,
-                     end: str = sales.PERIOD_END) -> DataFrame:
+                     end: str = sales.PERIOD_END, refresh_since: str | None = None) -> DataFrame:
     """Write the period's sales fact (partitioned by date) and the
-    quarantined sales beside it; return the fact read back."""
+    quarantined sales beside it; return the fact read back.
+
+    With ``refresh_since`` and a fact already under ``out_root``, only the
+    dates from ``refresh_since`` on are recomputed (the late-arrival
+    window), instead of the whole period.
+    """
     tables = load_sales_tables(spark, tables_dir)
     fact_path = f"{out_root}/sales_fact"
     fact = sales.sales_fact(tables, start, end)
-    sales.write_sales_fact(fact, fact_path)
+    if refresh_since is not None and _exists(spark, fact_path):
+        sales.refresh_sales_fact(tables, fact_path, max(refresh_since, start), end)
+    else:
+        sales.write_sales_fact(fact, fact_path)
     sales.sales_without_lines(tables, start, end).write.mode("overwrite").parquet(
         f"{out_root}/sales_without_lines")
     # Read back with the declared schema: partition values are not re-inferred.
-    return spark.read.schema(fact.schema).parquet(fact_path).select(*sales.FACT_COLUMNS)
+    written = spark.read.schema(fact.schema).parquet(fact_path).select(*sales.FACT_COLUMNS)
+    return written.filter(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a dataset has been written at ``path`` (its success marker)."""
+    try:
+        spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
+        return True
+    except Exception:
+        return False
 
 
 def scorecard_digest(scorecard: DataFrame, as_of: str = sales.AS_OF) -> DataFrame:
@@ -65,17 +83,18 @@ def scorecard_digest(scorecard: DataFrame, as_of: str = sales.AS_OF) -> DataFram
 
 def sales_report_run(spark: SparkSession, tables_dir: str, out_root: str | None = None,
                      start: str = sales.PERIOD_START, end: str = sales.PERIOD_END,
-                     as_of: str = sales.AS_OF) -> DataFrame:
+                     as_of: str = sales.AS_OF, refresh_since: str | None = None) -> DataFrame:
     """Daily entry point of the sales reporting.
 
     Builds the fact once, writes every fact report as CSV (header, ``NA``
     for missing) under ``<out_root>/reports/<name>``, the four workbook
     reports as one bundle under ``<out_root>/bundle/<run>``, and the mail
     digest under ``<out_root>/digest``. Returns ``(report, rows)`` for the
-    fact reports.
+    fact reports. On a daily schedule pass ``refresh_since`` (the first
+    date late sales can still change) to rebuild only those fact dates.
     """
     root = (out_root or _default_root(spark, "sales_report_run")).rstrip("/")
-    fact = build_fact_table(spark, tables_dir, root, start, end)
+    fact = build_fact_table(spark, tables_dir, root, start, end, refresh_since)
     reports = {name: sales.run_fact_report(name, fact, as_of) for name in sales.FACT_REPORTS}
     ordered = {name: sort_rows(df, sales.REPORT_ORDER[name]) for name, df in reports.items()}
     counts = write_datasets(spark, ordered, f"{root}/reports", fmt="csv")

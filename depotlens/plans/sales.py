@@ -199,6 +199,24 @@ def write_sales_fact(fact: DataFrame, path: str) -> None:
      .write.mode("overwrite").partitionBy("sale_date").parquet(path))
 
 
+def refresh_sales_fact(tables: dict[str, DataFrame], path: str, since: str, end: str = PERIOD_END) -> None:
+    """Rewrite only the ``sale_date`` partitions from ``since`` to ``end`` of
+    a fact table written by ``write_sales_fact``; older dates stay as they
+    are.
+
+    Sales reach the database up to days after they happen, so a daily run
+    needs to recompute only the last days of the period, not all of it:
+    the orders of those dates are read through the pushed-down time filter,
+    and dynamic partition overwrite replaces exactly the dates recomputed
+    (a date that lost all its rows keeps its old files, so pick ``since``
+    to cover the whole late-arrival window).
+    """
+    fact = sales_fact(tables, since, end)
+    (fact.hint("rebalance", "sale_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("sale_date").parquet(path))
+
+
 # --- validation ---------------------------------------------------------------
 
 def sales_without_lines(tables: dict[str, DataFrame], start: str = PERIOD_START,

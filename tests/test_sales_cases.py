@@ -72,3 +72,27 @@ def test_one_terminal_per_trip_keeps_lowest(spark):
     rows = fact.filter("sale_id = 4").collect()
     assert [(r.terminal_id, r.terminal_name) for r in rows] == [(101, "T1")]
     assert fact.count() == 5
+
+
+def test_incremental_refresh_equals_full_rebuild(spark, workdir):
+    import datetime as dt
+    from decimal import Decimal
+
+    from depotlens.plans import jobs
+    from depotlens.sources import schemas
+    from tests.sales_cases import write_tables
+
+    tables = sales_tables(spark)
+    write_tables(spark, tables, f"{workdir}/v1")
+    jobs.build_fact_table(spark, f"{workdir}/v1", f"{workdir}/out")
+    # A late sale for 2021-01-05 arrives, and sale 6 gains a line.
+    late_order = spark.createDataFrame(
+        [(8, 3, 2, dt.datetime(2021, 1, 5, 12), Decimal("1.00"), dt.datetime(2021, 1, 9))], schemas.SALE_ORDER)
+    late_lines = spark.createDataFrame([(8, 60, 4, None), (6, 500, 1, None)], schemas.SALE_DETAIL)
+    tables2 = dict(tables, sale_order=tables["sale_order"].unionByName(late_order),
+                   sale_detail=tables["sale_detail"].unionByName(late_lines))
+    write_tables(spark, tables2, f"{workdir}/v2")
+    refreshed = jobs.build_fact_table(spark, f"{workdir}/v2", f"{workdir}/out", refresh_since="2021-01-05")
+    full = sales.sales_fact(tables2)
+    assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
+    assert refreshed.filter("sale_id = 8").count() == 2
