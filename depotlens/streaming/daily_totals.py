@@ -13,8 +13,9 @@ a streaming aggregation can keep, instead of a distinct count.
 The static side (per-sale units, trip copies, known outlets) is written
 once to a work folder before the stream starts, so micro-batches join
 against small prepared tables rather than re-aggregating the line tables.
-Progress and state live in the checkpoint folder: a restart resumes from
-the last committed batch and counts nothing twice.
+Each micro-batch publishes only the dates it changed to an idempotent change
+log (see ``changelog``). Progress and state live in the checkpoint folder:
+a restart resumes from the last committed batch and counts nothing twice.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ from depotlens.operators.relational import in_period
 from depotlens.plans import sales
 from depotlens.sources.schemas import SALE_ORDER
 from depotlens.sources.tables import load_sales_tables
+from depotlens.streaming.changelog import latest, write_changes
 
 RESULT_COLUMNS = ("sale_date", "total_sales", "sold_outright", "visits")
 
@@ -77,8 +79,8 @@ def start_daily_totals_stream(spark: SparkSession, orders_dir: str, tables_dir:
     """Start the stream over Parquet files of sale orders arriving in
     ``orders_dir`` (any file layout readable by the glob ``orders_dir``).
 
-    Each micro-batch replaces ``output_dir`` with the complete, current
-    per-date table (one row per date, so the rewrite stays small). With
+    Each micro-batch appends the dates it changed to the change log in
+    ``output_dir``; ``read_daily_totals`` gives the current table. With
     ``available_now`` the query processes what has arrived and stops.
     """
     paths = prepare_static_tables(spark, tables_dir, work_dir)
@@ -89,9 +91,9 @@ def start_daily_totals_stream(spark: SparkSession, orders_dir: str, tables_dir:
                                    spark.read.parquet(paths["copies"]), spark.read.parquet(paths["outlets"]))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.select(*RESULT_COLUMNS).write.mode("overwrite").parquet(output_dir)
+        write_changes(batch.select(*RESULT_COLUMNS), batch_id, output_dir)
 
-    writer = (updates.writeStream.outputMode("complete")
+    writer = (updates.writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint_dir)
               .foreachBatch(publish))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -99,4 +101,5 @@ def start_daily_totals_stream(spark: SparkSession, orders_dir: str, tables_dir:
 
 
 def read_daily_totals(spark: SparkSession, output_dir: str) -> DataFrame:
-    return spark.read.parquet(output_dir).select(*RESULT_COLUMNS)
+    """The current per-date totals from the stream's change log."""
+    return latest(spark, output_dir, ["sale_date"], RESULT_COLUMNS)

@@ -48,3 +48,15 @@ def test_daily_means_stream_matches_batch(spark, workdir):
     assert _rows(got) == _rows(expected)
     day1 = got.filter((F.col("site") == "S1") & (F.col("date") == dt.date(2021, 3, 1))).first()
     assert (day1.temperature1, day1.temperature2) == (11.0, 20.25)
+
+
+def test_change_log_replay_is_idempotent(spark, workdir):
+    from depotlens.streaming.changelog import latest, write_changes
+
+    path = f"{workdir}/log"
+    write_changes(spark.createDataFrame([("a", 1), ("b", 2)], "k string, v long"), 0, path)
+    write_changes(spark.createDataFrame([("a", 5)], "k string, v long"), 1, path)
+    # Batch 1 is replayed after a failure: same partition, same rows.
+    write_changes(spark.createDataFrame([("a", 5)], "k string, v long"), 1, path)
+    assert sorted(map(tuple, latest(spark, path, ["k"], ["k", "v"]).collect())) == [("a", 5), ("b", 2)]
+    assert spark.read.parquet(path).count() == 3
