@@ -108,11 +108,12 @@ def report_bundle(spark: SparkSession, tables_dir: str, out_root: str | None = N
                   start: str = sales.PERIOD_START, end: str = sales.PERIOD_END,
                   as_of: str = sales.AS_OF) -> DataFrame:
     """Publish the four workbook reports as one named bundle for a run and
-    return ``(report, rows)``."""
+    return ``(report, rows)``. The fact is written once under ``out_root``
+    and the four reports read it, instead of each recomputing the joins."""
     root = (out_root or _default_root(spark, "report_bundle")).rstrip("/")
-    fact = sales.sales_fact(load_sales_tables(spark, tables_dir), start, end)
+    fact = build_fact_table(spark, tables_dir, root, start, end)
     reports = {n: sales.run_fact_report(n, fact, as_of) for n in BUNDLE_REPORTS}
-    return write_report_bundle(spark, reports, root, _run_id(start, end, as_of))
+    return write_report_bundle(spark, reports, f"{root}/bundle", _run_id(start, end, as_of))
 
 
 def report_digest(spark: SparkSession, tables_dir: str, as_of: str = sales.AS_OF) -> DataFrame:
