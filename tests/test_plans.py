@@ -9,9 +9,8 @@ import pytest
 from depotlens.plans import dashboard, sales, sensors
 from tests.conftest import tables
 
-BUILDERS = [sales.daily_scorecard_from_tables, sales.vehicle_day_from_tables, sales.sales_dropped_by_joins_from_tables,
-            dashboard.sku_correlation_from_tables, dashboard.top_area_share_from_tables,
-            sensors.site_comparison_from_tables, sensors.temperature_series_from_tables]
+BUILDERS = [getattr(module, name) for module in (sales, dashboard, sensors) for name in sorted(dir(module))
+            if name.endswith("_from_tables")]
 
 
 def _plan(df) -> str:
