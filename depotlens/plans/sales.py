@@ -474,16 +474,27 @@ def daily_scorecard(fact: DataFrame) -> DataFrame:
     Per sale date: visits, units and outright over all vehicles; the
     running total of units over dates; market vehicles (rule C) and their
     long shifts; per-vehicle and per-visit ratios. Dates whose vehicles
-    are all excluded get 0 vehicles and missing ratios (dates are joined,
-    not aligned by position). The running total needs a global order, but
-    it runs on one row per date, so its single window partition holds only
-    as many rows as the period has days.
+    are all excluded get 0 vehicles and missing ratios.
+
+    One pass over the fact: it is aggregated to vehicle-days first (a sale
+    has one trip, hence one vehicle, and one date, so distinct sales add up
+    across a date's vehicle-days), and every daily measure comes from that
+    small table. The running total needs a global order, but it runs on one
+    row per date, so its single window partition holds only as many rows as
+    the period has days.
     """
-    totals = daily_totals(fact)
-    market = daily_utilisation(fact)
-    df = totals.join(market, "sale_date", "left")
-    df = df.withColumns({"total_assets": F.coalesce("total_assets", F.lit(0)).cast("long"),
-                         "more_than_6hrs": F.coalesce("more_than_6hrs", F.lit(0)).cast("long")})
+    vehicle_days = fact.groupBy("sale_date", "vreg_no", "vehicle_model", "load_capacity").agg(
+        F.count_distinct("sale_id").alias("visits"),
+        F.sum(row_total(UNIT_COLUMNS)).alias("total_sales"),
+        F.sum(row_total(OUTRIGHT_COLUMNS)).alias("sold_outright"),
+        (F.max("time_of_day") - F.min("time_of_day")).alias("time_in_market"))
+    market = F.coalesce(rule_c_keeps(F.col("vehicle_model")), F.lit(False))
+    df = vehicle_days.groupBy("sale_date").agg(
+        F.sum("visits").cast("long").alias("visits"),
+        F.sum("total_sales").cast("long").alias("total_sales"),
+        F.sum("sold_outright").cast("long").alias("sold_outright"),
+        F.count_distinct(F.when(market, F.col("vreg_no"))).alias("total_assets"),
+        F.count_if(market & (F.col("time_in_market") >= LONG_SHIFT_SECONDS)).cast("long").alias("more_than_6hrs"))
     df = running_sum(df, [], [F.col("sale_date").asc()], "total_sales", "run_rate")
     return df.select("sale_date", "visits", F.lit(0).cast("long").alias("normalised_forecast"),
                      "total_sales", "run_rate", "sold_outright", "total_assets", "more_than_6hrs",
