@@ -17,6 +17,7 @@ raw sources, and every report reuses one fact.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,17 +56,31 @@ def build_fact_table(spark: SparkSession, tables_dir: str, out_root: str, start:
     tables = load_sales_tables(spark, tables_dir)
     fact_path = f"{out_root}/sales_fact"
     fact = sales.sales_fact(tables, start, end)
-    if refresh_since is not None and _exists(spark, fact_path):
-        sales.refresh_sales_fact(tables, fact_path, max(refresh_since, start), end)
-    else:
-        sales.write_sales_fact(fact, fact_path)
-    sales.sales_without_lines(tables, start, end).write.mode("overwrite").parquet(
-        f"{out_root}/sales_without_lines")
+
+    def write_fact() -> None:
+        if refresh_since is not None and _exists(spark, fact_path):
+            sales.refresh_sales_fact(tables, fact_path, max(refresh_since, start), end)
+        else:
+            sales.write_sales_fact(fact, fact_path)
+
+    def write_quarantine() -> None:
+        sales.sales_without_lines(tables, start, end).write.mode("overwrite").parquet(
+            f"{out_root}/sales_without_lines")
+
+    _run_together(write_fact, write_quarantine)
     # Read back with the declared schema: partition values are not re-inferred.
     written = spark.read.schema(fact.schema).parquet(fact_path).select(*sales.FACT_COLUMNS)
     return written.filter(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def _run_together(*steps):
+    """Run independent write steps as concurrent Spark jobs; return their
+    results in order (the first failure is raised)."""
+    with ThreadPoolExecutor(max_workers=len(steps)) as pool:
+        futures = [pool.submit(step) for step in steps]
+        return [f.result() for f in futures]
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     """Whether a dataset has been written at ``path`` (its success marker)."""
     try:
@@ -97,10 +112,12 @@ def sales_report_run(spark: SparkSession, tables_dir: str, out_root: str | None
     fact = build_fact_table(spark, tables_dir, root, start, end, refresh_since)
     reports = {name: sales.run_fact_report(name, fact, as_of) for name in sales.FACT_REPORTS}
     ordered = {name: sort_rows(df, sales.REPORT_ORDER[name]) for name, df in reports.items()}
-    counts = write_datasets(spark, ordered, f"{root}/reports", fmt="csv")
-    write_report_bundle(spark, {n: reports[n] for n in BUNDLE_REPORTS}, f"{root}/bundle",
-                        _run_id(start, end, as_of))
-    scorecard_digest(reports["daily_scorecard"], as_of).write.mode("overwrite").parquet(f"{root}/digest")
+    counts = _run_together(
+        lambda: write_datasets(spark, ordered, f"{root}/reports", fmt="csv"),
+        lambda: write_report_bundle(spark, {n: reports[n] for n in BUNDLE_REPORTS}, f"{root}/bundle",
+                                    _run_id(start, end, as_of)),
+        lambda: scorecard_digest(reports["daily_scorecard"], as_of).write.mode("overwrite")
+        .parquet(f"{root}/digest"))[0]
     return counts
 
 
