@@ -408,16 +408,29 @@ def vehicle_day_totals(fact: DataFrame) -> DataFrame:
     return with_total_row(report, "vreg_no", "Total", sums)
 
 
+def vehicle_days(fact: DataFrame) -> DataFrame:
+    """Fact rows aggregated to vehicle-days (vehicle, model, capacity, date):
+    distinct sales, unit sums and the selling-time span.
+
+    A sale has one trip, hence one vehicle, and one date, so each sale falls
+    in exactly one vehicle-day: distinct sales add up across a date's
+    vehicle-days, and daily reports can start from this much smaller table.
+    """
+    return fact.groupBy("sale_date", "vreg_no", "vehicle_model", "load_capacity").agg(
+        F.count_distinct("sale_id").alias("visits"),
+        *[F.sum(c).alias(c) for c in UNIT_COLUMNS],
+        F.min("time_of_day").alias("time_start"), F.max("time_of_day").alias("time_end"))
+
+
 def daily_all(fact: DataFrame) -> DataFrame:
     """All vehicles; per date: visits, vehicles, units, per-vehicle averages,
-    drop size and selling-time span."""
-    out = fact.groupBy("sale_date").agg(distinct_count("sale_id").alias("visits"),
-                                        distinct_count("vreg_no").alias("assets"),
-                                        *[F.sum(c).alias(c) for c in UNIT_COLUMNS],
-                                        F.min("time_of_day").alias("time_start"),
-                                        F.max("time_of_day").alias("time_end"))
-    total = row_total(UNIT_COLUMNS)
-    out = out.withColumn("total_sales", total)
+    drop size and selling-time span (from vehicle-days, one pass)."""
+    out = vehicle_days(fact).groupBy("sale_date").agg(
+        F.sum("visits").cast("long").alias("visits"),
+        F.count_distinct("vreg_no").alias("assets"),
+        *[F.sum(c).cast("long").alias(c) for c in UNIT_COLUMNS],
+        F.min("time_start").alias("time_start"), F.max("time_end").alias("time_end"))
+    out = out.withColumn("total_sales", row_total(UNIT_COLUMNS))
     return out.select("sale_date", "visits", "assets", *UNIT_COLUMNS, "total_sales",
                       ratio_half_even("total_sales", "assets").alias("avg_sales_per_asset"),
                       ratio_half_even("visits", "assets").alias("avg_visits_per_asset"),
@@ -476,20 +489,17 @@ def daily_scorecard(fact: DataFrame) -> DataFrame:
     long shifts; per-vehicle and per-visit ratios. Dates whose vehicles
     are all excluded get 0 vehicles and missing ratios.
 
-    One pass over the fact: it is aggregated to vehicle-days first (a sale
-    has one trip, hence one vehicle, and one date, so distinct sales add up
-    across a date's vehicle-days), and every daily measure comes from that
-    small table. The running total needs a global order, but it runs on one
-    row per date, so its single window partition holds only as many rows as
-    the period has days.
+    One pass over the fact: every daily measure comes from its vehicle-days
+    (see ``vehicle_days``). The running total needs a global order, but it
+    runs on one row per date, so its single window partition holds only as
+    many rows as the period has days.
     """
-    vehicle_days = fact.groupBy("sale_date", "vreg_no", "vehicle_model", "load_capacity").agg(
-        F.count_distinct("sale_id").alias("visits"),
-        F.sum(row_total(UNIT_COLUMNS)).alias("total_sales"),
-        F.sum(row_total(OUTRIGHT_COLUMNS)).alias("sold_outright"),
-        (F.max("time_of_day") - F.min("time_of_day")).alias("time_in_market"))
+    days = vehicle_days(fact).select(
+        "sale_date", "vreg_no", "vehicle_model", "visits",
+        row_total(UNIT_COLUMNS).alias("total_sales"), row_total(OUTRIGHT_COLUMNS).alias("sold_outright"),
+        (F.col("time_end") - F.col("time_start")).alias("time_in_market"))
     market = F.coalesce(rule_c_keeps(F.col("vehicle_model")), F.lit(False))
-    df = vehicle_days.groupBy("sale_date").agg(
+    df = days.groupBy("sale_date").agg(
         F.sum("visits").cast("long").alias("visits"),
         F.sum("total_sales").cast("long").alias("total_sales"),
         F.sum("sold_outright").cast("long").alias("sold_outright"),
