@@ -36,8 +36,8 @@ def test_period_filter_and_pruning_reach_the_scan(spark):
 
 
 def test_refresh_window_reaches_the_scan(spark):
-    tables = sales.load_sales_tables(spark, tables("sf0.001"))
-    plan = _plan(sales.sales_fact(tables, "2021-06-18", "2021-06-30"))
+    source = sales.load_sales_tables(spark, tables("sf0.001"))
+    plan = _plan(sales.sales_fact(source, "2021-06-18", "2021-06-30"))
     scan = [block for block in plan.split("\n\n") if "sale_order.parquet" in block and "Scan parquet" in block]
     pushed = scan[0].split("PushedFilters")[1].split("\n")[0]
     assert "GreaterThanOrEqual(trans_time,2021-06-18" in pushed and "LessThan(trans_time,2021-07-01" in pushed
