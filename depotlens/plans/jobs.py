@@ -17,6 +17,7 @@ raw sources, and every report reuses one fact.
 from __future__ import annotations
 
 import uuid
+from datetime import date, timedelta
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -90,6 +91,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
         return False
 
 
+def sales_fact_refresh(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                       start: str = sales.PERIOD_START, end: str = sales.PERIOD_END,
+                       late_days: int = 13) -> DataFrame:
+    """Keep the fact table under ``out_root`` current: build it when absent,
+    then rebuild only its last ``late_days`` dates (sales arrive up to 12
+    days late) and return the whole fact read back, equal to a full build."""
+    root = (out_root or _default_root(spark, "sales_fact_refresh")).rstrip("/")
+    if not _exists(spark, f"{root}/sales_fact"):
+        build_fact_table(spark, tables_dir, root, start, end)
+    since = (date.fromisoformat(end) - timedelta(days=late_days - 1)).isoformat()
+    return build_fact_table(spark, tables_dir, root, start, end, refresh_since=since)
+
+
 def scorecard_digest(scorecard: DataFrame, as_of: str = sales.AS_OF) -> DataFrame:
     """The daily mail: subject and HTML table of the scorecard, one row per
     day of the period, in date order."""

@@ -77,3 +77,14 @@ def test_report_digest_lists_every_day_in_order(spark):
     positions = [digest.html.index(f"<td>{d}</td>") for d in days]
     assert positions == sorted(positions) and digest.rows == len(days)
     assert digest.subject.endswith("2021-07-01") and digest.html.count("<tr>") == len(days) + 1
+
+
+def test_fact_refresh_equals_full_build(spark, workdir):
+    from depotlens.plans import sales_sql
+    from tests.conftest import tables
+    from tests.duckdb_compare import assert_same, duck
+    folder = tables("sf0.01")
+    out = f"{workdir}/refresh"
+    jobs.sales_fact_refresh(spark, folder, out)
+    again = jobs.sales_fact_refresh(spark, folder, out)
+    assert_same(again, duck(folder), sales_sql.SALES_FACT_QUERY)
