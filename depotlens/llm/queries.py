@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotlens.llm import exact_dedup, language_id, mixing, near_duplicates, packing
+from depotlens.llm import (
+    co_training, exact_dedup, language_id, language_model, mixing, near_duplicates, packing, sharding, vector_search,
+)
 from depotlens.llm.tables import in_share, read_documents
 
 # A text is short-form below this number of characters.
 LONG_FORM = 4000
+SHARDS = 24
 # Weights of the mixture's tree: text form, then language; sources count alike.
 MIXTURE = {"long": 0.4, "short": 0.6,
            "long/en": 0.4, "long/de": 0.2, "long/fr": 0.2, "long/es": 0.2,
@@ -58,3 +61,33 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     return near_duplicates.group_similar(read_documents(spark, tables_dir))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five best matches of every fiftieth vector among all others."""
+    vectors = spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet")
+    return vector_search.search_vectors(vectors, vectors["vec_id"] % 50 == 0)
+
+
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probabilities of all texts, learned from six sevenths of them."""
+    held_out = in_share(F.col("doc_id"), 7, 2)
+    scores = language_model.score_texts(read_documents(spark, tables_dir), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents in 24 shards of near equal bytes, alike ones together."""
+    docs = read_documents(spark, tables_dir)
+    dimensions = {"length": F.log1p(F.length(docs["text"])), "lang": docs["lang"], "source": docs["source"]}
+    placed = sharding.assign_shards(docs, dimensions, SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is good: neither of low quality nor toxic."""
+    docs = read_documents(spark, tables_dir)
+    labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
+    good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    return co_training.score_quality(docs, labels.select("doc_id", good.alias("good")), [docs["source"], docs["lang"]])
