@@ -7,10 +7,9 @@ kept. All but the last return documents with their own columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depotlens.llm import exact_dedup, language_id, mixing, near_duplicates, packing, queries
-from depotlens.llm.tables import free_name, read_documents, save
+from depotlens.llm.tables import read_documents, save
 
 # Texts less similar than this to every learned language are in none of them.
 LEAST_SIMILARITY = 0.1
@@ -21,14 +20,9 @@ MIXTURE_SHARE = 0.8
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents whose text is in one of the languages learned from all of them.
 
-    Texts without a letter go. Rows that repeat an id stay or go together.
+    Texts without a letter go.
     """
-    prototypes = language_id.learn_languages(docs)
-    found = language_id.identify_languages(docs, prototypes)
-    name = free_name(docs, "known_id")
-    known = found.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_SIMILARITY))
-    known = save(known.select(F.col("doc_id").alias(name)).distinct(), "known-languages")
-    return docs.join(known, docs["doc_id"].eqNullSafe(known[name]), "left_semi")
+    return language_id.keep_known(docs, language_id.learn_languages(docs), LEAST_SIMILARITY)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

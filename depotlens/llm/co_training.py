@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import save
+from depotlens.llm.tables import save, tidy
 
 # At most about so many labelled and unlabelled documents fit the classifiers;
 # all documents are scored.
@@ -102,6 +102,7 @@ def _sample(df: DataFrame, rows: int) -> DataFrame:
     return df.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
 
 
+@tidy
 def score_quality(docs: DataFrame, labels: DataFrame, categories: list[Column], id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """How likely each document is a good one, judged by its text and its metadata.

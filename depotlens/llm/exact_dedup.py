@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import SPACES, free_name, save
+from depotlens.llm.tables import SPACES, free_name, save, tidy
 
 # A chunk ends at a punctuation mark or symbol after one of a few characters.
 # Such places are rarer than the least length of a chunk, so borders depend on
@@ -47,6 +47,7 @@ def verified_seed(docs: DataFrame, text: str = "text") -> int:
     raise ValueError("chunk identifiers clash under every seed")
 
 
+@tidy
 def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Which documents have equal texts, white space aside, and which one stays.
 
@@ -80,10 +81,17 @@ def find_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> Data
 
 def drop_copies(docs: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """The documents that stay, with all their columns; see ``find_copies``."""
-    digest = free_name(docs, "digest")
-    kept = find_copies(docs, id, text).filter("kept").select(
-        F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_digest")).distinct()
-    rows = docs.withColumn(digest, text_digest(docs[text]))
-    same = rows[id].eqNullSafe(kept["kept_id"]) & (rows[digest] == kept["kept_digest"])
-    # One more step for rows that repeat an id and a text; it needs no shuffle.
-    return rows.join(kept, same, "left_semi").dropDuplicates([id, digest]).drop(digest)
+    found = find_copies(docs, id, text)
+    name, digest = free_name(docs, "found_id"), free_name(docs, "digest")
+    ids = found.groupBy(F.col("doc_id").alias(name)).agg(F.count("*").alias("rows"), F.count_if("kept").alias("stay"))
+    changed = ids.filter("stay < rows").select(name, "stay")
+    rest = docs.join(changed, docs[id].eqNullSafe(changed[name]), "left_anti")
+    mixed = changed.filter("stay > 0").select(name)
+    if mixed.isEmpty():
+        return rest
+    # Ids that repeat, of whose rows some stay, are settled text by text.
+    kept = found.filter("kept").select(F.col("doc_id").alias(name), F.col("text_sha256").alias("kept_digest")).distinct()
+    some = docs.join(mixed, docs[id].eqNullSafe(mixed[name]), "left_semi")
+    some = some.withColumn(digest, text_digest(F.col(text)))
+    same = some[id].eqNullSafe(kept[name]) & (some[digest] == kept["kept_digest"])
+    return rest.unionByName(some.join(kept, same, "left_semi").dropDuplicates([id, digest]).drop(digest))

@@ -102,6 +102,23 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
     return {language: vector for language, vector in sorted(prototypes.items()) if vector.any()}
 
 
+class _Comparison:
+    """Finds the prototype that is closest to a text."""
+
+    def __init__(self, prototypes: dict[str, np.ndarray]):
+        self.names = list(prototypes)
+        self.matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+
+    def closest(self, text: str | None) -> tuple[str, float]:
+        bundle = _vectors().bundle(_trigrams(text or ""))
+        norm = float(np.linalg.norm(bundle))
+        if not norm or not self.names:
+            return UNKNOWN, 0.0
+        cosines = self.matrix @ bundle / norm
+        best = int(cosines.argmax())
+        return self.names[best], min(1.0, max(0.0, float(cosines[best])))
+
+
 def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id: str = "doc_id",
                        text: str = "text") -> DataFrame:
     """The language whose prototype is closest to each text, by cosine.
@@ -110,21 +127,29 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id: s
     Texts that are missing or have no letter get ``und`` and 0, as do all if
     there are no prototypes. Other columns are ignored, repeated rows kept.
     """
-    names = [UNKNOWN, *prototypes]
-    matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
+    comparison = _Comparison(prototypes)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            languages, scores = [], []
-            for value in batch.column(1):
-                bundle = _vectors().bundle(_trigrams(value.as_py() or ""))
-                norm = float(np.linalg.norm(bundle))
-                cosines = matrix @ bundle / norm if norm and len(matrix) else np.array([])
-                best = int(cosines.argmax()) + 1 if len(cosines) else 0
-                languages.append(names[best])
-                scores.append(min(1.0, max(0.0, float(cosines[best - 1]))) if best else 0.0)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
-                                             ["doc_id", "lang_pred", "score"])
+            found = [comparison.closest(value.as_py()) for value in batch.column(1)]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
+                ["doc_id", "lang_pred", "score"])
 
     rows = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
     return rows.mapInArrow(compare, "doc_id long, lang_pred string, score double")
+
+
+def keep_known(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float, text: str = "text") -> DataFrame:
+    """The documents, with all columns, at least ``least`` similar to a prototype.
+
+    Each row is judged by itself; texts that are missing or have no letter go.
+    """
+    comparison, place = _Comparison(prototypes), docs.columns.index(text)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [comparison.closest(value.as_py()) for value in batch.column(place)]
+            yield batch.filter(pa.array([name != UNKNOWN and score >= least for name, score in found], pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import arrow_rows, save
+from depotlens.llm.tables import arrow_rows, save, tidy
 from depotlens.llm.words import word_hashes
 
 # Stands for the end of a text among the hashes of words.
@@ -182,6 +182,7 @@ def _count_longer(blocks: DataFrame, model: Automaton, least: float) -> tuple[np
     return frequent.column("gram").to_numpy(), frequent.column("n").to_numpy()
 
 
+@tidy
 def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Log10 probabilities of all texts under a model of those marked ``learn``.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import SPACES, free_name, save
+from depotlens.llm.tables import SPACES, free_name, save, tidy
 
 # How many ranges of the random order are summed at each of two steps before
 # the documents of a single range are put in order one by one.
@@ -90,6 +90,7 @@ def _first_tokens(rows: DataFrame, leaf: str) -> DataFrame:
     return chosen[0].unionByName(chosen[1]).unionByName(chosen[2])
 
 
+@tidy
 def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[str, float], budget_share: float = 0.75,
                 epochs: int = 4, seed: int = 17, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Choose documents by a tree of weights until a token budget is spent.

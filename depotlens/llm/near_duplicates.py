@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.components import connected_components
-from depotlens.llm.tables import arrow_rows, free_name, save
+from depotlens.llm.tables import arrow_rows, free_name, save, tidy
 from depotlens.llm.words import mix, shingles, word_hashes
 
 # Shingles that make up at least this part of all are put last in a set. There
@@ -101,12 +101,18 @@ def _candidates(rows: DataFrame, others: DataFrame, percent: int, condition: Col
     return pairs.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs that are similar enough, each compared once.
 
-    Parity bits that differ show shingles that only one of both sets has; what
-    is left of a pair's sets is then compared in full.
+    Parity bits that differ show shingles that only one of both sets has. The
+    sets of the pairs that are left are made again from their texts.
     """
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            values, borders = shingles(*word_hashes(batch.column(1)), width)
+            lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["set", "shingles"])
+
     for end in ("a", "b"):
         summary = sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("parity").alias(f"parity_{end}"))
         pairs = pairs.join(summary, end)
@@ -114,12 +120,17 @@ def _verified(pairs: DataFrame, sets: DataFrame, members: DataFrame, percent: in
     differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, bits: total + bits)
     pairs = pairs.filter(differ <= F.col("size_a") + F.col("size_b") - 2 * least).select("a", "b", least.alias("least"))
+    pairs = save(pairs, "likely-pairs")
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
+    members = save(docs.join(named, "doc_id").select("set", "text").mapInArrow(
+        list_shingles, "set long, shingles array<long>"), "members")
     for end in ("a", "b"):
         pairs = pairs.join(members.select(F.col("set").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
     return save(pairs.filter(F.size(F.array_intersect("shingles_a", "shingles_b")) >= F.col("least")).select("a", "b"),
                 "similar-pairs")
 
 
+@tidy
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
                   text: str = "text") -> DataFrame:
     """Groups of documents linked by similar sets of word n-grams.
@@ -159,17 +170,8 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
                                              F.first("parity").alias("parity"))
                 .join(rows.select("set").distinct(), "set"), "sets")
 
-    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values, borders = shingles(*word_hashes(batch.column(1)), width)
-            lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["set", "shingles"])
-
-    members = docs.join(sets.select("doc_id", "set"), "doc_id").select("set", "text")
-    members = save(members.mapInArrow(list_shingles, "set long, shingles array<long>").dropDuplicates(["set"]), "members")
-
     first = rows.filter("set = leader")
-    links = _verified(_candidates(rows, first, percent), sets, members, percent)
+    links = _verified(_candidates(rows, first, percent), sets, docs, width, percent)
     groups = connected_components(links)
 
     # Sets outside the largest group of a shingle meet all others of that shingle.
@@ -184,7 +186,7 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     rest = save(_candidates(rows.filter("component != largest"), rows, percent, apart), "remaining-pairs")
     if rest.isEmpty():
         return groups
-    return connected_components(links.union(_verified(rest, sets, members, percent)))
+    return connected_components(links.union(_verified(rest, sets, docs, width, percent)))
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
@@ -195,5 +197,5 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, i
     """
     name = free_name(docs, "kept_id")
     groups = group_similar(docs, width, percent, id, text)
-    kept = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(kept, docs[id].eqNullSafe(kept[name]), "left_semi")
+    others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(others, docs[id] == others[name], "left_anti")

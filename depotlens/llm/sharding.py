@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import save
+from depotlens.llm.tables import save, tidy
 
 # A position along a dimension has 18 bits, followed by 18 random ones that
 # keep equal positions apart. Medians are found 12 bits at a time.
@@ -40,6 +40,7 @@ def _cuts(rows: DataFrame, wanted: dict[int, float]) -> dict[int, int]:
     return prefixes
 
 
+@tidy
 def assign_shards(docs: DataFrame, dimensions: dict[str, Column], shards: int | None = None,
                   target_bytes: int = 256 << 20, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Divide documents into shards with a k-d tree over their metadata.

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +16,9 @@ from depotlens.session import checkpoint_root
 # The white space that separates words, as a regular expression.
 SPACES = r"[\x20\x09-\x0D]+"
 
+# Folders written by the operator that runs, to be removed when it is done.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
 
 def read_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/documents.parquet")
@@ -27,9 +32,31 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def tidy(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Write an operator's result, then remove the tables of its own steps."""
+    @wraps(operator)
+    def run(*args, **settings) -> DataFrame:
+        written: list[str] = []
+        token = _written.set(written)
+        try:
+            result = operator(*args, **settings)
+        finally:
+            _written.reset(token)
+        result = save(result, operator.__name__.replace("_", "-"))
+        spark = result.sparkSession
+        for folder in written:
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        return result
+
+    return run
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """A column name that ``df`` does not use yet."""
     taken = {column.lower() for column in df.columns}

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotlens.llm.tables import arrow_rows, save
+from depotlens.llm.tables import arrow_rows, save, tidy
 
 # Vectors that pivots are drawn from fix the cells, not what is found.
 PIVOTS = 64
@@ -82,6 +82,7 @@ def _best(matches: DataFrame, k: int) -> DataFrame:
     return matches.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
 
 
+@tidy
 def search_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "vec_id",
                    vector: str = "embedding") -> DataFrame:
     """The ``k`` highest inner products of each query with all other vectors.
