@@ -18,6 +18,9 @@ from depotlens.llm.words import mix, shingles, word_hashes
 COMMON_PART = 1 << 20
 # Classes of shingles whose counts' parity a set remembers, in 64-bit words.
 PARITY_WORDS = 16
+# Ids of texts to compare are sent to all tasks if there are no more than this
+# (16 MB); beyond it, texts are moved to the ids.
+BROADCAST_ROWS = 1_000_000
 
 
 def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -122,12 +125,26 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
     pairs = pairs.filter(differ <= F.col("size_a") + F.col("size_b") - 2 * least).select("a", "b", least.alias("least"))
     pairs = save(pairs, "likely-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
+    named = save(named, "paired-sets")
+    if named.count() <= BROADCAST_ROWS:
+        named = F.broadcast(named)
     members = save(docs.join(named, "doc_id").select("set", "text").mapInArrow(
         list_shingles, "set long, shingles array<long>"), "members")
+
+    def compare(pairs: DataFrame) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(members.select(F.col("set").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
+        shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
+        return save(pairs.filter(shared >= F.col("least")).select("a", "b"), "similar-pairs")
+
+    # First one pair of each set, then those that may join two groups.
+    first = pairs.groupBy("b").agg(F.min_by(F.struct("a", "least"), "a").alias("first")).select("first.a", "b", "first.least")
+    links = compare(first)
+    groups = connected_components(links)
     for end in ("a", "b"):
-        pairs = pairs.join(members.select(F.col("set").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
-    return save(pairs.filter(F.size(F.array_intersect("shingles_a", "shingles_b")) >= F.col("least")).select("a", "b"),
-                "similar-pairs")
+        pairs = pairs.join(groups.select(F.col("node").alias(end), F.col("component").alias(f"group_{end}")), end, "left")
+    apart = F.coalesce("group_a", "a") != F.coalesce("group_b", "b")
+    return links.union(compare(pairs.filter(apart).select("a", "b", "least")))
 
 
 @tidy
