@@ -132,7 +132,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         list_shingles, "set long, shingles array<long>"), "members")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        for end in ("a", "b"):
+        # The set that many pairs share comes last, so it is not moved with each.
+        for end in ("b", "a"):
             pairs = pairs.join(members.select(F.col("set").alias(end), F.col("shingles").alias(f"shingles_{end}")), end)
         shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return save(pairs.filter(shared >= F.col("least")).select("a", "b"), "similar-pairs")
