@@ -20,6 +20,7 @@ import uuid
 from datetime import date, timedelta
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,17 +53,22 @@ def build_fact_table(spark: SparkSession, tables_dir: str, out_root: str, start:
 
     With ``refresh_since`` and a fact already under ``out_root``, only the
     dates from ``refresh_since`` on are recomputed (the late-arrival
-    window), instead of the whole period.
+    window), instead of the whole period. The periods built so far are kept
+    beside the fact, and the window starts earlier where one is missing.
     """
     tables = load_sales_tables(spark, tables_dir)
-    fact_path = f"{out_root}/sales_fact"
+    fact_path, periods_path = f"{out_root}/sales_fact", f"{out_root}/sales_fact_periods"
+    period = spark.createDataFrame([(start, end)], "start string, end string")
     fact = sales.sales_fact(tables, start, end)
 
     def write_fact() -> None:
         if refresh_since is not None and _exists(spark, fact_path):
-            sales.refresh_sales_fact(tables, fact_path, max(refresh_since, start), end)
+            since = min(max(refresh_since, start), _first_gap(spark, periods_path, start, end))
+            sales.refresh_sales_fact(tables, fact_path, since, end)
+            period.write.mode("append").parquet(periods_path)
         else:
             sales.write_sales_fact(fact, fact_path)
+            period.write.mode("overwrite").parquet(periods_path)
 
     def write_quarantine() -> None:
         sales.sales_without_lines(tables, start, end).write.mode("overwrite").parquet(
@@ -74,6 +80,16 @@ def build_fact_table(spark: SparkSession, tables_dir: str, out_root: str, start:
     return written.filter(F.col("sale_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
 
 
+def _first_gap(spark: SparkSession, periods_path: str, start: str, end: str) -> str:
+    """The first date from ``start`` to ``end`` that no earlier run has built
+    (ISO text), or ``9999-12-31``."""
+    day, last = date.fromisoformat(start), date.fromisoformat(end)
+    for row in spark.read.parquet(periods_path).orderBy("start").collect() if _exists(spark, periods_path) else []:
+        if date.fromisoformat(row.start) <= day <= date.fromisoformat(row.end):
+            day = date.fromisoformat(row.end) + timedelta(days=1)
+    return day.isoformat() if day <= last else "9999-12-31"
+
+
 def _run_together(*steps):
     """Run independent write steps as concurrent Spark jobs; return their
     results in order (the first failure is raised)."""
@@ -87,7 +103,9 @@ def _exists(spark: SparkSession, path: str) -> bool:
     try:
         spark.read.text(f"{path}/_SUCCESS").limit(1).collect()
         return True
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
 
 

@@ -207,14 +207,22 @@ def refresh_sales_fact(tables: dict[str, DataFrame], path: str, since: str, end:
     Sales reach the database up to days after they happen, so a daily run
     needs to recompute only the last days of the period, not all of it:
     the orders of those dates are read through the pushed-down time filter,
-    and dynamic partition overwrite replaces exactly the dates recomputed
-    (a date that lost all its rows keeps its old files, so pick ``since``
-    to cover the whole late-arrival window).
+    and dynamic partition overwrite replaces exactly the dates recomputed.
+    A date that lost all its sales is overwritten with an empty file.
     """
     fact = sales_fact(tables, since, end)
-    (fact.hint("rebalance", "sale_date")
+    spark = fact.sparkSession
+    staged = f"{path}_window"
+    write_sales_fact(fact, staged)
+    window = spark.read.schema(fact.schema).parquet(staged).select(*FACT_COLUMNS)
+    dates = lambda df: {row.sale_date for row in df.filter(
+        F.col("sale_date").between(F.lit(since).cast("date"), F.lit(end).cast("date"))).select("sale_date").distinct().collect()}
+    emptied = dates(spark.read.schema(fact.schema).parquet(path)) - dates(window)
+    (window.hint("rebalance", "sale_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("sale_date").parquet(path))
+    for date in emptied:
+        window.limit(0).drop("sale_date").write.mode("overwrite").parquet(f"{path}/sale_date={date}")
 
 
 # --- validation ---------------------------------------------------------------

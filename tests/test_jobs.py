@@ -88,3 +88,16 @@ def test_fact_refresh_equals_full_build(spark, workdir):
     jobs.sales_fact_refresh(spark, folder, out)
     again = jobs.sales_fact_refresh(spark, folder, out)
     assert_same(again, duck(folder), sales_sql.SALES_FACT_QUERY)
+
+
+def test_refresh_follows_emptied_dates_and_wider_periods(spark, workdir):
+    tables = sales_tables(spark)
+    build = lambda name, **period: _rows(jobs.build_fact_table(spark, f"{workdir}/{name}", f"{workdir}/out", **period))
+    write_tables(spark, tables, f"{workdir}/before")
+    build("before", start="2021-01-05", end="2021-01-05")
+    # A wider period is built in full, although the window starts late.
+    wide = dict(start="2021-01-01", end="2021-06-30", refresh_since="2021-06-20")
+    assert build("before", **wide) == _rows(sales.sales_fact(tables))
+    tables["sale_order"] = tables["sale_order"].filter("sale_id != 4")
+    write_tables(spark, tables, f"{workdir}/after")
+    assert build("after", **(wide | {"refresh_since": "2021-01-05"})) == _rows(sales.sales_fact(tables))
