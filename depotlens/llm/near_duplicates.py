@@ -17,7 +17,8 @@ from depotlens.llm.words import mix, shingles, word_hashes
 # can be no more than a million of them, so their list stays small.
 COMMON_PART = 1 << 20
 # Classes of shingles whose counts' parity a set remembers, in 64-bit words.
-PARITY_WORDS = 16
+# Sets from a certain size on also have more and finer classes.
+PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
 # Ids of texts to compare are sent to all tasks if there are no more than this
 # (16 MB); beyond it, texts are moved to the ids.
 BROADCAST_ROWS = 1_000_000
@@ -47,6 +48,13 @@ def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarra
     return common[order], rows.column("n").to_numpy()[order]
 
 
+def _parity(values: np.ndarray, words: int) -> list[int]:
+    """For each class of shingles, by their first bits, whether their number is odd."""
+    classes = (values >> np.uint64(65 - (64 * words).bit_length())).astype(np.int64)
+    bits = np.bincount(classes, minlength=64 * words) & 1
+    return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
+
+
 def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, hash, parity bits and rarest shingles of each text's set.
 
@@ -65,8 +73,7 @@ def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             names, parities, firsts = [], [], []
             for start, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 own, size = values[start:end], end - start
-                bits = np.bincount((own >> np.uint64(54)).astype(np.int64), minlength=64 * PARITY_WORDS) & 1
-                parities.append(np.packbits(bits.astype(np.uint8)).view(np.int64).tolist())
+                parities.append(_parity(own, PARITY_WORDS) + (_parity(own, FINE_WORDS) if size >= FINE_SIZE else []))
                 names.append(int(mix(own + np.uint64(size)).sum(dtype=np.uint64).view(np.int64)))
                 order = np.argsort(weight[start:end], kind="stable")
                 first = size - -(-percent * size // 100) + 1 if size else 0
@@ -120,7 +127,9 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         summary = sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("parity").alias(f"parity_{end}"))
         pairs = pairs.join(summary, end)
     least = _least_shared(F.col("size_a"), F.col("size_b"), percent)
-    differ = F.aggregate(F.zip_with("parity_a", "parity_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+    fine = F.least("size_a", "size_b") >= FINE_SIZE
+    part = lambda name: F.slice(name, F.when(fine, PARITY_WORDS + 1).otherwise(1), F.when(fine, FINE_WORDS).otherwise(PARITY_WORDS))
+    differ = F.aggregate(F.zip_with(part("parity_a"), part("parity_b"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
                          F.lit(0), lambda total, bits: total + bits)
     pairs = pairs.filter(differ <= F.col("size_a") + F.col("size_b") - 2 * least).select("a", "b", least.alias("least"))
     pairs = save(pairs, "likely-pairs")
