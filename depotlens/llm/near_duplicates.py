@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,9 +14,9 @@ from depotlens.llm.components import connected_components
 from depotlens.llm.tables import arrow_rows, free_name, save, tidy
 from depotlens.llm.words import mix, shingles, word_hashes
 
-# Shingles that make up at least this part of all are put last in a set. There
-# can be no more than a million of them, so their list stays small.
-COMMON_PART = 1 << 20
+# Shingles are counted in classes by their first 23 bits. Tasks exchange these
+# counts (32 MB before compression) in blocks.
+COUNT_BITS, COUNT_BLOCKS = 23, 64
 # Classes of shingles whose counts' parity a set remembers, in 64-bit words.
 # Sets from a certain size on also have more and finer classes.
 PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
@@ -24,28 +25,42 @@ PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
 BROADCAST_ROWS = 1_000_000
 
 
-def _common_shingles(docs: DataFrame, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The most frequent shingles, ascending, and about how many texts have each.
+def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add up the counts of each block."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
+            counts = np.frombuffer(zlib.decompress(data.as_py()), np.int64)
+            sums[block] = sums[block] + counts if block in sums else counts
+    for block, counts in sums.items():
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(counts.tobytes(), 1)])],
+                                         ["block", "counts"])
 
-    Only repeats within a batch of texts are counted. The counts decide in
+
+def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
+    """How frequent the shingles of each class are in all texts, on a scale of 0 to 255.
+
+    A shingle in many texts makes its class stand out. The scale decides in
     which order sets are searched and not what is found.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             values, _ = shingles(*word_hashes(batch.column(0)), width)
-            kinds, counts = np.unique(values, return_counts=True)
-            often = counts > 2
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *kinds[often].view(np.int64).tolist()], pa.int64()),
-                 pa.array(np.concatenate([[len(values)], counts[often]]), pa.int64())], ["shingle", "n"])
-
-    counts = save(docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(
-        F.sum("n").alias("n")), "shingle-counts")
-    total = counts.filter("shingle is null").agg(F.sum("n")).first()[0] or 0
-    rows = counts.filter(F.col("shingle").isNotNull() & (F.col("n") * COMMON_PART >= total)).toArrow()
-    common = rows.column("shingle").to_numpy().view(np.uint64)
-    order = np.argsort(common)
-    return common[order], rows.column("n").to_numpy()[order]
+            counts += np.bincount((values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
+        for block, part in enumerate(np.split(counts, COUNT_BLOCKS)):
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])],
+                                             ["block", "counts"])
+
+    schema = "block int, counts binary"
+    blocks = docs.select("text").mapInArrow(count, schema).withColumn("part", F.spark_partition_id() % COUNT_BLOCKS)
+    # Counts of some tasks first, then of all, so that no task reads too many.
+    blocks = blocks.repartition("block", "part").select("block", "counts").mapInArrow(_sum_blocks, schema)
+    blocks = blocks.repartition("block").mapInArrow(_sum_blocks, schema)
+    total = np.zeros((COUNT_BLOCKS, (1 << COUNT_BITS) // COUNT_BLOCKS), np.int64)
+    for row in blocks.toLocalIterator():
+        total[row.block] = np.frombuffer(zlib.decompress(row.counts), np.int64)
+    return np.minimum(8 * np.log2(1 + total.ravel()), 255).astype(np.uint8)
 
 
 def _parity(values: np.ndarray, words: int) -> list[int]:
@@ -61,15 +76,12 @@ def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     Two sets that are similar enough share one of these first shingles, as
     the others alone are too few.
     """
-    common, frequency = _common_shingles(docs, width)
+    frequency = _count_shingles(docs, width)
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values, borders = shingles(*word_hashes(batch.column(1)), width)
-            weight = np.zeros(len(values), np.int64)
-            if len(common):
-                at = np.minimum(np.searchsorted(common, values), len(common) - 1)
-                weight = np.where(common[at] == values, frequency[at], 0)
+            weight = frequency[(values >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
             names, parities, firsts = [], [], []
             for start, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 own, size = values[start:end], end - start
@@ -189,9 +201,12 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str =
 def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that have a similar one."""
     rows = described.filter("size > 0").select("set", "size", F.posexplode("first").alias("place", "shingle"))
-    leaders = rows.groupBy("shingle").agg(F.min("set").alias("leader"), F.max("set").alias("last"))
-    leaders = save(leaders.filter("leader != last").drop("last"), "shared-shingles")
-    rows = save(rows.join(leaders, "shingle").distinct(), "shared-rows")
+    shared = rows.distinct().groupBy("shingle").count().filter("count > 1").select("shingle")
+    rows = save(rows.join(shared, "shingle").distinct(), "shared-rows")
+    # Of near copies, the one with the fewest changes has the most shared shingles. It leads.
+    rows = rows.join(rows.groupBy("set").agg(F.count("*").alias("n")), "set")
+    leaders = rows.groupBy("shingle").agg(F.max_by("set", F.struct("n", "set")).alias("leader"))
+    rows = save(rows.drop("n").join(leaders, "shingle"), "led-rows")
 
     sets = save(described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
                                              F.first("parity").alias("parity"))
