@@ -15,7 +15,7 @@ from depotlens.llm.tables import arrow_rows, free_name, save, tidy
 from depotlens.llm.words import mix, shingles, word_hashes
 
 # Shingles are counted in classes by their first 23 bits. Tasks exchange these
-# counts (32 MB before compression) in blocks.
+# counts in blocks, without those that are 0.
 COUNT_BITS, COUNT_BLOCKS = 23, 64
 # Classes of shingles whose counts' parity a set remembers, in 64-bit words.
 # Sets from a certain size on also have more and finer classes.
@@ -25,15 +25,25 @@ PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
 BROADCAST_ROWS = 1_000_000
 
 
+def _pack_counts(counts: np.ndarray) -> bytes:
+    """The counts above 0, each with the step from the one before it."""
+    found = np.flatnonzero(counts)
+    return zlib.compress(np.concatenate([np.diff(found, prepend=-1), counts[found]]).tobytes(), 1)
+
+
+def _add_counts(total: np.ndarray, data: bytes) -> None:
+    steps, counts = np.frombuffer(zlib.decompress(data), np.int64).reshape(2, -1)
+    total[np.cumsum(steps) - 1] += counts
+
+
 def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Add up the counts of each block."""
     sums: dict[int, np.ndarray] = {}
     for batch in batches:
         for block, data in zip(batch.column(0).to_pylist(), batch.column(1)):
-            counts = np.frombuffer(zlib.decompress(data.as_py()), np.int64)
-            sums[block] = sums[block] + counts if block in sums else counts
+            _add_counts(sums.setdefault(block, np.zeros((1 << COUNT_BITS) // COUNT_BLOCKS, np.int64)), data.as_py())
     for block, counts in sums.items():
-        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(counts.tobytes(), 1)])],
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([_pack_counts(counts)])],
                                          ["block", "counts"])
 
 
@@ -47,9 +57,9 @@ def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
         counts = np.zeros(1 << COUNT_BITS, np.int64)
         for batch in batches:
             values, _ = shingles(*word_hashes(batch.column(0)), width)
-            counts += np.bincount((values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), minlength=len(counts))
+            np.add.at(counts, (values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
         for block, part in enumerate(np.split(counts, COUNT_BLOCKS)):
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([zlib.compress(part.tobytes(), 1)])],
+            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([_pack_counts(part)])],
                                              ["block", "counts"])
 
     schema = "block int, counts binary"
@@ -58,8 +68,8 @@ def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
     blocks = blocks.repartition("block", "part").select("block", "counts").mapInArrow(_sum_blocks, schema)
     blocks = blocks.repartition("block").mapInArrow(_sum_blocks, schema)
     total = np.zeros((COUNT_BLOCKS, (1 << COUNT_BITS) // COUNT_BLOCKS), np.int64)
-    for row in blocks.toLocalIterator():
-        total[row.block] = np.frombuffer(zlib.decompress(row.counts), np.int64)
+    for row in blocks.collect():
+        _add_counts(total[row.block], row.counts)
     return np.minimum(8 * np.log2(1 + total.ravel()), 255).astype(np.uint8)
 
 
