@@ -203,18 +203,19 @@ def pivot_counts(df: DataFrame, row_col: str, col_col: str, row_total_flag: str,
                  count_name: str = "rows") -> DataFrame:
     """Long-form cross-tab of row counts with margins.
 
-    ``cube`` yields the cells, one total per row value, one per column value
-    and the grand total; ``grouping`` tells a margin from a real missing
-    value. ``col_total_flag`` is true on rows that total over all column
-    values (the column value is then missing), and likewise for rows.
+    ``cube`` yields the cells, one total per row value and one per column
+    value; ``grouping`` tells a margin from a real missing value.
+    ``col_total_flag`` is true on rows that total over all column values (the
+    column value is then missing), and likewise for rows. The grand total is
+    a plain count, so an empty table has one too.
     """
-    out = df.cube(row_col, col_col).agg(F.count(F.lit(1)).alias(count_name),
-                                        F.grouping(row_col).alias("_g_row"),
-                                        F.grouping(col_col).alias("_g_col"))
-    return out.select(row_col, col_col,
-                      (F.col("_g_row") == 1).alias(row_total_flag),
-                      (F.col("_g_col") == 1).alias(col_total_flag),
-                      F.col(count_name).cast("long"))
+    row_total, col_total = F.grouping(row_col) == 1, F.grouping(col_col) == 1
+    out = df.cube(row_col, col_col).agg(row_total.alias(row_total_flag), col_total.alias(col_total_flag),
+                                        F.count(F.lit(1)).alias(count_name))
+    missing = [F.lit(None).cast(df.schema[c].dataType).alias(c) for c in (row_col, col_col)]
+    total = df.agg(F.count(F.lit(1)).alias(count_name)).select(
+        *missing, F.lit(True).alias(row_total_flag), F.lit(True).alias(col_total_flag), count_name)
+    return out.filter(~(F.col(row_total_flag) & F.col(col_total_flag))).unionByName(total)
 
 
 def with_total_row(df: DataFrame, label_col: str, label: str, sum_cols: Sequence[str]) -> DataFrame:

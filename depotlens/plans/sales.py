@@ -6,9 +6,8 @@ with driver, vehicle, outlet, route, terminal and calendar columns.
 
 Plan shape, chosen for very large order and line tables:
 
-* lines and exchanges are aggregated per sale *before* any join (joining
-  them first would multiply rows), with product sizes from a broadcast of
-  the fixed product table;
+* lines and exchanges of the period's sales are aggregated per sale *before*
+  they meet the orders (joining them first would multiply rows);
 * the orders are filtered to the period at the Parquet scan, then joined
   to the two per-sale aggregates, which are already hash-partitioned on
   ``sale_id`` so only the orders move;
@@ -22,6 +21,8 @@ Each report is then one grouped aggregate over the fact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,7 @@ from depotlens.operators.relational import (
     standard_report,
     with_total_row,
 )
-from depotlens.sources.tables import bounded_broadcast, load_sales_tables, load_table
+from depotlens.sources.tables import load_sales_tables, load_table
 
 # Default reporting period and as-of date of the daily report.
 PERIOD_START = "2021-01-01"
@@ -68,9 +69,6 @@ SOLD_SIZES = (("6KG", "sold_6kg"), ("13KG", "sold_13kg"), ("50KG", "sold_50kg"),
 # Size codes of exchanged empties.
 EXCHANGE_SIZES = (("6KG", "exch_6kg"), ("13KG", "exch_13kg"), ("50KG", "exch_50kg"))
 
-# Bound under which a dimension is broadcast after its row count is checked.
-SMALL_DIMENSION_ROWS = 100_000
-
 LOADING = 1  # stock movement type of a vehicle loading at a terminal
 
 FACT_COLUMNS = (
@@ -87,12 +85,11 @@ FACT_COLUMNS = (
 # --- building blocks of the fact ---------------------------------------------
 
 def product_sizes(product: DataFrame, exchange_pool_only: bool = False) -> DataFrame:
-    """``(material_code, size_code)`` of the fixed product list, broadcast."""
+    """``(material_code, size_code)`` of the fixed product list."""
     p = product
     if exchange_pool_only:
         p = p.filter(F.col("in_exchange_pool"))
-    p = p.select("material_code", size_code("size").alias("size_code"))
-    return bounded_broadcast(p, SMALL_DIMENSION_ROWS)
+    return p.select("material_code", size_code("size").alias("size_code"))
 
 
 def sale_sold_by_size(sale_detail: DataFrame, product: DataFrame) -> DataFrame:
@@ -119,7 +116,7 @@ def loading_terminals(stock_movement: DataFrame, terminal: DataFrame) -> DataFra
                         F.col("longitude").alias("con_lon"))
     moves = (stock_movement.filter(F.col("movement_type") == LOADING)
              .select("trip_id", F.col("from_terminal_id").alias("terminal_id")))
-    return moves.join(bounded_broadcast(t, SMALL_DIMENSION_ROWS), "terminal_id")
+    return moves.join(t, "terminal_id")
 
 
 def trip_dimension(trip_planning: DataFrame, staff: DataFrame, vehicle: DataFrame) -> DataFrame:
@@ -132,7 +129,7 @@ def trip_dimension(trip_planning: DataFrame, staff: DataFrame, vehicle: DataFram
     return (trip_planning.select("trip_id", "driver_id", "vehicle_id")
             .join(drivers, "driver_id")
             .join(vehicles, "vehicle_id")
-            .drop("driver_id", "vehicle_id"))
+            .drop("vehicle_id"))
 
 
 def outlet_dimension(outlet: DataFrame) -> DataFrame:
@@ -146,7 +143,7 @@ def period_orders(sale_order: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def sales_fact(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str = PERIOD_END,
-               one_terminal_per_trip: bool = False) -> DataFrame:
+               one_terminal_per_trip: bool = False, more_columns: Sequence[str] = ()) -> DataFrame:
     """Join the ten sales tables into the sales fact for a period.
 
     One row per sale that has a planned trip with a known driver and
@@ -155,10 +152,14 @@ def sales_fact(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str
     terminal fields when the trip has none). A trip loaded twice therefore
     repeats its sales, doubling units but not distinct visits; pass
     ``one_terminal_per_trip`` to keep only the lowest terminal id.
+    ``more_columns`` can add ``driver_id``.
     """
-    sold = sale_sold_by_size(tables["sale_detail"], tables["product"]).drop("sku_trans_amount")
-    exch = sale_exchanged_by_size(tables["sale_refill_exchange"], tables["product"])
-    per_sale = (period_orders(tables["sale_order"], start, end)
+    orders = period_orders(tables["sale_order"], start, end)
+    # Lines of other periods' sales are left out before they are added up.
+    of_period = lambda lines: lines.join(orders.select("sale_id"), "sale_id", "left_semi")
+    sold = sale_sold_by_size(of_period(tables["sale_detail"]), tables["product"]).drop("sku_trans_amount")
+    exch = sale_exchanged_by_size(of_period(tables["sale_refill_exchange"]), tables["product"])
+    per_sale = (orders
                 .join(sold, "sale_id")
                 .join(exch, "sale_id", "left"))
 
@@ -180,7 +181,7 @@ def sales_fact(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str
         units[refill] = refill_value
         units[outright] = F.col(sold_col) - refill_value
     fact = fact.withColumns(units).withColumns(calendar_columns("trans_time"))
-    return fact.select(*FACT_COLUMNS)
+    return fact.select(*FACT_COLUMNS, *more_columns)
 
 
 def sales_fact_from_tables(spark: SparkSession, tables_dir: str, start: str = PERIOD_START,
@@ -552,9 +553,10 @@ def route_month(fact: DataFrame) -> DataFrame:
 
 
 def driver_day(fact: DataFrame) -> DataFrame:
-    """Rule A; per driver (payroll number and display name) and day:
-    standard measures, the driver-level view of the vehicle-day report."""
-    return standard_report(exclude_assets(fact, "A"), ["payroll_number", "driver_name", "sale_date"])
+    """Rule A; per driver and day: standard measures, the driver-level view
+    of the vehicle-day report. The fact must carry ``driver_id``, as drivers
+    can share a name and lack a payroll number."""
+    return standard_report(exclude_assets(fact, "A"), ["driver_id", "payroll_number", "driver_name", "sale_date"])
 
 
 # Every report over the fact, in publishing order.
@@ -613,6 +615,11 @@ def _fact(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sales_fact_from_tables(spark, tables_dir)
 
 
+def _last_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fact of the period's last day, which is the day before ``AS_OF``."""
+    return sales_fact_from_tables(spark, tables_dir, start=PERIOD_END)
+
+
 def terminal_month_from_tables(spark, tables_dir):
     return terminal_month(_fact(spark, tables_dir))
 
@@ -630,7 +637,7 @@ def terminal_day_from_tables(spark, tables_dir):
 
 
 def vehicle_terminal_yesterday_from_tables(spark, tables_dir):
-    return vehicle_terminal_yesterday(_fact(spark, tables_dir))
+    return vehicle_terminal_yesterday(_last_day(spark, tables_dir))
 
 
 def vehicle_day_period_from_tables(spark, tables_dir):
@@ -638,23 +645,23 @@ def vehicle_day_period_from_tables(spark, tables_dir):
 
 
 def vehicle_month_to_date_from_tables(spark, tables_dir):
-    return vehicle_month_to_date(_fact(spark, tables_dir))
+    return vehicle_month_to_date(sales_fact_from_tables(spark, tables_dir, start=f"{PERIOD_END[:7]}-01"))
 
 
 def vehicle_yesterday_from_tables(spark, tables_dir):
-    return vehicle_yesterday(_fact(spark, tables_dir))
+    return vehicle_yesterday(_last_day(spark, tables_dir))
 
 
 def vehicle_count_yesterday_from_tables(spark, tables_dir):
-    return vehicle_count_yesterday(_fact(spark, tables_dir))
+    return vehicle_count_yesterday(_last_day(spark, tables_dir))
 
 
 def long_shifts_from_tables(spark, tables_dir):
-    return long_shifts(_fact(spark, tables_dir))
+    return long_shifts(_last_day(spark, tables_dir))
 
 
 def long_shifts_running_from_tables(spark, tables_dir):
-    return long_shifts_running(_fact(spark, tables_dir))
+    return long_shifts_running(_last_day(spark, tables_dir))
 
 
 def vehicle_day_from_tables(spark, tables_dir):
@@ -706,11 +713,11 @@ def route_month_from_tables(spark, tables_dir):
 
 
 def driver_day_from_tables(spark, tables_dir):
-    return driver_day(_fact(spark, tables_dir))
+    return driver_day(sales_fact(load_sales_tables(spark, tables_dir), more_columns=["driver_id"]))
 
 
 def terminal_yesterday_from_tables(spark, tables_dir):
-    return terminal_yesterday(_fact(spark, tables_dir))
+    return terminal_yesterday(_last_day(spark, tables_dir))
 
 
 def sale_sold_by_size_from_tables(spark, tables_dir):

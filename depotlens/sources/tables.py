@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from depotlens.sources.schemas import SALES_TABLES, TABLES
 
@@ -21,23 +20,3 @@ def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def load_sales_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """The ten tables of the sales database, keyed by table name."""
     return {name: load_table(spark, tables_dir, name) for name in SALES_TABLES}
-
-
-_CHECKED_SIZES: dict[tuple, int] = {}
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only when it holds at most ``max_rows`` rows.
-
-    Used for dimension tables that are small by nature (products,
-    terminals). The row count is checked before the hint is applied (and
-    remembered for the same plan over the same files); a larger table is
-    left to the planner, which shuffles both sides (and AQE may still
-    switch to a broadcast from runtime sizes).
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    rows = _CHECKED_SIZES.get(key)
-    if rows is None:
-        rows = df.limit(max_rows + 1).count()
-        _CHECKED_SIZES[key] = rows
-    return F.broadcast(df) if rows <= max_rows else df

@@ -41,3 +41,15 @@ def test_refresh_window_reaches_the_scan(spark):
     scan = [block for block in plan.split("\n\n") if "sale_order.parquet" in block and "Scan parquet" in block]
     pushed = scan[0].split("PushedFilters")[1].split("\n")[0]
     assert "GreaterThanOrEqual(trans_time,2021-06-18" in pushed and "LessThan(trans_time,2021-07-01" in pushed
+
+
+def test_only_lines_of_the_day_are_added_up(spark):
+    report = sales.vehicle_yesterday_from_tables(spark, tables("sf0.001"))
+    plan = report._jdf.queryExecution().optimizedPlan().toString().split("\n")
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    joins = [i for i, line in enumerate(plan) if "Join LeftSemi" in line]
+    assert len(joins) == 2
+    for i in joins:
+        above = [line for line in plan[:i] if depth(line) < depth(plan[i])]
+        assert any("Aggregate [sale_id" in line for line in above)
+        assert any("2021-06-30" in line for line in plan[i:i + 8])

@@ -1,5 +1,7 @@
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from depotlens.plans import sales
 from tests.sales_cases import sales_tables
 
@@ -96,3 +98,26 @@ def test_incremental_refresh_equals_full_rebuild(spark, workdir):
     full = sales.sales_fact(tables2)
     assert sorted(map(tuple, refreshed.collect()), key=str) == sorted(map(tuple, full.collect()), key=str)
     assert refreshed.filter("sale_id = 8").count() == 2
+
+
+def test_drivers_of_one_name_stay_apart(spark):
+    t = sales_tables(spark)
+    # Made up: two drivers share a name and have no payroll number; sale 2 moves to the other's trip.
+    staff = [(7, "Ana", None, "Bo", None, None), (8, "Ana", None, "Bo", None, None)]
+    t["staff"] = spark.createDataFrame(staff, t["staff"].schema)
+    t["trip_planning"] = t["trip_planning"].withColumn("driver_id", F.expr("if(trip_id = 3, 8L, 7L)").cast(
+        t["trip_planning"].schema["driver_id"].dataType))
+    t["sale_order"] = t["sale_order"].withColumn("trip_id", F.expr("if(sale_id = 2, 3L, trip_id)"))
+    days = sales.driver_day(sales.sales_fact(t, more_columns=["driver_id"])).orderBy("sale_date", "driver_id")
+    assert [(r.sale_date.day, r.driver_id, r.visits, r.total_sales) for r in days.collect()] == [
+        (4, 7, 1, 4), (4, 8, 1, 2), (5, 8, 1, 10)]
+
+
+def test_units_by_size_and_route(spark):
+    fact = sales.sales_fact(sales_tables(spark))
+    first = sales.daily_sales_by_size(fact).filter("sale_date = '2021-01-04'").first()
+    assert (first.refill_6kg, first.outright_6kg, first.outright_13kg, first.outright_50kg) == (5, 0, 1, 1)
+    assert (first.sold_burner, first.total_sales) == (1, 7)
+    routes = sales.route_month(fact).orderBy("visits").collect()
+    assert [(r.visits, r.served, r.trips, r.refills, r.outright, r.drop_size) for r in routes] == [
+        (1, 1, 1, 2, 2, 4), (2, 1, 2, 0, 11, 6)]
