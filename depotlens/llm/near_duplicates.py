@@ -211,7 +211,8 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str =
 def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
     """``node`` and ``component`` of the sets that have a similar one."""
     rows = described.filter("size > 0").select("set", "size", F.posexplode("first").alias("place", "shingle"))
-    shared = rows.distinct().groupBy("shingle").count().filter("count > 1").select("shingle")
+    shared = rows.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
+    shared = shared.filter("low < high").select("shingle")
     rows = save(rows.join(shared, "shingle").distinct(), "shared-rows")
     # Of near copies, the one with the fewest changes has the most shared shingles. It leads.
     rows = rows.join(rows.groupBy("set").agg(F.count("*").alias("n")), "set")
