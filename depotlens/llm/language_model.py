@@ -6,20 +6,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotlens.llm.tables import arrow_rows, save, tidy
-from depotlens.llm.words import word_hashes
+from depotlens.llm.words import MULTIPLIER, mix, word_hashes
 
 # Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5851F42D4C957F2D)
 BLOCK_WORDS = 2_000_000
-# N-grams of two words and more become states if they make up at least this
-# part of all tokens; so there are at most that many of each length.
-STATE_PART = 100_000
-DISCOUNT = 0.75
+# N-grams are added up in ranges of their hashes, 2 ** RANGE_BITS or more.
+RANGE_BITS = 7
+# What each n-gram's count gives up for others; sums are exact in quarters.
+DISCOUNT, UNITS = 0.75, 4
 BLOCKS = ("block long, doc_ids array<long>, learn array<boolean>, borders binary, tokens binary, "
           "words array<long>, counts array<int>")
 
@@ -61,125 +62,161 @@ def _number_words(docs: DataFrame) -> DataFrame:
         return save(docs.mapInArrow(number, BLOCKS), "numbered-words")
 
 
-class Automaton:
-    """States for frequent n-grams, with arcs for words and failure arcs.
+def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    borders, tokens = np.frombuffer(row["borders"], np.int64), np.frombuffer(row["tokens"], np.int32)
+    return np.array(row["words"], np.int64), tokens, borders, np.array(row["learn"], bool)
 
-    State 0 knows every word by its own count. An arc leads from the words
-    seen last to the next one; where there is none, the failure arc drops the
-    first of them at a price, so that each state's probabilities sum to 1.
+
+def _gram_hashes(words: np.ndarray, tokens: np.ndarray, borders: np.ndarray, order: int) -> list[np.ndarray]:
+    """Of each length, the hash of the n-gram that ends at each token, or 0.
+
+    An n-gram lies within one text; where a text has fewer words so far, it is 0.
     """
+    single = words.view(np.uint64)[tokens]
+    place = np.arange(len(tokens)) - np.repeat(borders[:-1], np.diff(borders))
+    grams = [single]
+    for length in range(2, order + 1):
+        longer = np.zeros(len(tokens), np.uint64)
+        longer[1:] = mix(grams[-1][:-1] * np.uint64(MULTIPLIER) + single[1:] + np.uint64(length))
+        longer[place < length - 1] = 0
+        grams.append(longer)
+    return grams
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, chances: np.ndarray):
-        order = np.argsort(words)
-        self.words, self.size = words[order], len(words)
-        self.grams = [np.arange(self.size)]  # of each length: last state * size + word, ascending
-        self.first = [1]  # the first state of each length
-        self.arcs: dict[int, tuple[float, int]] = {}
-        self.fails, self.prices = [0] * (self.size + 1), [0.0] * (self.size + 1)
-        self._counts, self._chances = counts[order].tolist(), chances[order].tolist()
-
-    def find(self, places: np.ndarray, together: np.ndarray) -> np.ndarray:
-        """Of each token, its n-gram of the greatest length that ends there, or -1.
-
-        ``places`` are numbers of frequent words, or -1; ``together`` tells
-        whether a token follows the one before it in the same text.
-        """
-        found = places
-        for grams in self.grams[1:]:
-            found = self._longer(found, places, together)
-            at = np.minimum(np.searchsorted(grams, found), max(0, len(grams) - 1))
-            found = np.where((found >= 0) & (grams[at] == found), at, -1) if len(grams) else np.full(len(found), -1)
-        return found
-
-    def _longer(self, found: np.ndarray, places: np.ndarray, together: np.ndarray) -> np.ndarray:
-        out = np.full(len(found), -1)
-        fits = (found[:-1] >= 0) & (places[1:] >= 0) & together[1:]
-        out[1:][fits] = found[:-1][fits] * self.size + places[1:][fits]
-        return out
-
-    def extend(self, grams: np.ndarray, counts: np.ndarray, last: bool) -> None:
-        """Add the frequent n-grams that are one word longer than those so far."""
-        order = np.argsort(grams)
-        grams, counts = grams[order], counts[order].tolist()
-        start, shorter = len(self.fails), self.first[-1]
-        held: dict[int, float] = {}
-        for gram, count in zip(grams.tolist(), counts):
-            state = shorter + gram // self.size
-            held[state] = held.get(state, 0.0) + (count - DISCOUNT) / self._counts[state - 1]
-        for state, part in held.items():
-            self.prices[state] = float(np.log10(1 - part))
-        for number, (gram, count) in enumerate(zip(grams.tolist(), counts)):
-            state, word = shorter + gram // self.size, gram % self.size
-            # What follows the shorter context is known, as its n-gram is as frequent.
-            suffix, chance = (self.arcs[self.fails[state] * self.size + word][1], 10 ** self.arcs[
-                self.fails[state] * self.size + word][0]) if self.fails[state] else (word + 1, self._chances[word])
-            chance = (count - DISCOUNT) / self._counts[state - 1] + (1 - held[state]) * chance
-            self.arcs[state * self.size + word] = (float(np.log10(chance)), suffix if last else start + number)
-            if not last:
-                self.fails.append(suffix)
-                self.prices.append(0.0)
-                self._counts.append(count)
-        self.grams.append(grams)
-        self.first.append(start)
-
-    def _words_before(self, state: int) -> list[int]:
-        """The words that lead to a state."""
-        if state <= self.size:
-            return [state - 1] if state else []
-        gram = int(self.grams[1][state - self.first[1]])
-        return [gram // self.size, gram % self.size]
-
-    def score(self, places: list[int], chances: list[float]) -> float:
-        """The log10 probability of a text, read once from left to right."""
-        arcs, fails, prices, size = self.arcs, self.fails, self.prices, self.size
-        state, total = 0, 0.0
-        for word, chance in zip(places, chances):
-            while state:
-                arc = arcs.get(state * size + word) if word >= 0 else None
-                if arc:
-                    total += arc[0]
-                    state = arc[1]
-                    break
-                total += prices[state]
-                state = fails[state]
-            else:
-                total += chance
-                state = word + 1
-        return total
 
+def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """The place of each wanted value among ascending keys, or -1."""
+    if not len(keys):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, at, -1)
 
-def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    borders, tokens = np.frombuffer(row["borders"], np.int64), np.frombuffer(row["tokens"], np.int32)
-    return np.array(row["words"], np.int64), tokens, borders, np.array(row["learn"], bool)
+
+def _pack(values: np.ndarray) -> bytes:
+    """64-bit values, the first bytes of all together, which compresses well.
+
+    Keys ascend, so only the steps between them are kept.
+    """
+    steps = np.diff(values, prepend=np.uint64(0)) if values.dtype == np.uint64 else values
+    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: bytes, kind: type) -> np.ndarray:
+    values = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    return np.cumsum(values, dtype=kind) if kind is np.uint64 else values
 
 
-def _places(words: np.ndarray, known: np.ndarray) -> np.ndarray:
-    if not len(known):
-        return np.full(len(words), -1)
-    at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-    return np.where(known[at] == words, at, -1)
+def _in_ranges(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
+    """A row for each range of ascending keys, by their first bits."""
+    borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
+    ranges = np.flatnonzero(np.diff(borders))
+    parts = [slice(borders[k], borders[k + 1]) for k in ranges]
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.full(len(ranges), block)), pa.array(ranges), pa.array([_pack(keys[x]) for x in parts], pa.binary()),
+         pa.array([_pack(values[x]) for x in parts], pa.binary())], ["block", "range", "keys", "values"])
 
 
-def _count_longer(blocks: DataFrame, model: Automaton, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Frequent n-grams that are one word longer than those of the model."""
-    shared = blocks.sparkSession.sparkContext.broadcast(model)
+def _sum_over_blocks(parts: DataFrame, least: int) -> DataFrame:
+    """Sums of each key's values over all blocks, sent to each block that has the key.
 
+    Keys whose sum is below ``least`` are left out. ``first`` marks each key in
+    one of its blocks.
+    """
+    def add_up(rows: pa.Table) -> pa.Table:
+        lists = [_unpack(x.as_py(), np.uint64) for x in rows.column("keys")]
+        values = np.concatenate([_unpack(x.as_py(), np.int64) for x in rows.column("values")])
+        keys, first, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
+        sums = np.zeros(len(keys), np.int64)
+        np.add.at(sums, at, values)
+        marks = np.zeros(len(at), bool)
+        marks[first] = True
+        out, start = [], 0
+        for block, own in zip(rows.column("block").to_pylist(), lists):
+            part = slice(start, start := start + len(own))
+            total = sums[at[part]]
+            if (kept := total >= least).any():
+                out.append((block, _pack(own[kept]), _pack(total[kept]), np.packbits(marks[part][kept]).tobytes()))
+        return pa.table({name: pa.array([row[k] for row in out], kind) for k, (name, kind) in enumerate(
+            [("to", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary()), ("first", pa.binary())])})
+
+    return parts.groupBy("range").applyInArrow(add_up, "to long, keys binary, sums binary, first binary")
+
+
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys in ascending order, their sums and marks, from the rows of a block."""
+    lists = [_unpack(x.as_py(), np.uint64) for x in rows.column("keys")]
+    keys = np.concatenate([np.empty(0, np.uint64), *lists])
+    sums = np.concatenate([np.empty(0, np.int64), *(_unpack(x.as_py(), np.int64) for x in rows.column("sums"))])
+    first = np.concatenate([np.empty(0, bool), *(np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(own)).astype(bool)
+                                                 for x, own in zip(rows.column("first"), lists))])
+    order = np.argsort(keys)
+    return keys[order], sums[order], first[order]
+
+
+def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame, DataFrame]:
+    """For each block, the arcs and the failure arcs that its texts can use.
+
+    An n-gram of two words and more that occurs at least twice is an arc, from
+    the words before its last one. The first table has how often each occurs.
+    The second has, for words with arcs, the counts of all their arcs less the
+    discounts, in units of ``1 / UNITS``: what the failure arc doesn't get.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
         for batch in batches:
             for row in batch.to_pylist():
                 words, tokens, borders, learn = _read(row)
-                places = _places(words, model.words)[tokens]
-                together = np.ones(len(tokens), bool)
-                together[borders[:-1]] = False
-                longer = model._longer(model.find(places, together), places, together)
-                grams, counts = np.unique(longer[(longer >= 0) & np.repeat(learn, np.diff(borders))], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(counts)], ["gram", "n"])
-
+                grams = np.concatenate([tokens[:0].astype(np.uint64), *_gram_hashes(words, tokens, borders, order)[1:]])
+                learned = np.tile(np.repeat(learn, np.diff(borders)), order - 1)[grams != 0]
+                keys, at = np.unique(grams[grams != 0], return_inverse=True)
+                yield _in_ranges(row["block"], keys, np.bincount(at[learned], minlength=len(keys)).astype(np.int64), bits)
+
+    def add_arcs(block: pa.Table, arcs: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        grams = _gram_hashes(*_read(row)[:3], order)
+        keys, counts, first = _joined(arcs)
+        # Any known words of the block may have arcs that only other blocks have seen.
+        states, values = [grams[0][:0], *([np.unique(grams[0])] if order > 1 else [])], []
+        for length, (shorter, longer) in enumerate(zip(grams, grams[1:]), 2):
+            ends = np.full(len(keys), -1)
+            at = _find(keys, longer)
+            ends[at[at >= 0]] = np.flatnonzero(at >= 0)
+            if length < order:
+                states.append(keys[ends >= 0])
+            own = (ends >= 0) & first
+            values.append((shorter[ends[own] - 1], UNITS * counts[own] - int(UNITS * DISCOUNT)))
+        states = np.unique(np.concatenate(states))
+        sums = np.zeros(len(states), np.int64)
+        for before, value in values:
+            np.add.at(sums, np.searchsorted(states, before), value)
+        return pa.Table.from_batches([_in_ranges(row["block"], states, sums, bits)])
+
+    schema = "block long, range long, keys binary, values binary"
+    columns = blocks.select("block", "words", "tokens", "borders", "learn")
     with arrow_rows(blocks.sparkSession, 1):
-        counts = blocks.select("words", "tokens", "borders", "learn").mapInArrow(count, "gram long, n long")
-        frequent = counts.groupBy("gram").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).toArrow()
-    return frequent.column("gram").to_numpy(), frequent.column("n").to_numpy()
+        arcs = save(_sum_over_blocks(columns.mapInArrow(count, schema), 2), "arcs")
+    held = columns.groupBy("block").cogroup(arcs.groupBy("to")).applyInArrow(add_arcs, schema)
+    return arcs, save(_sum_over_blocks(held, 1), "failure-arcs")
+
+
+def _follow_arcs(grams: list[np.ndarray], counts: np.ndarray, chances: np.ndarray, arcs: tuple, held: tuple) -> np.ndarray:
+    """The probability of each token after those before it.
+
+    All tokens are read at once. ``counts`` and ``chances`` are those of the
+    tokens as single words. Longer words before a token are states: an arc for
+    the token adds its part to what the failure arc passes on from the state
+    with one word less, so that each state's probabilities sum to 1.
+    """
+    for shorter, longer in zip(grams, grams[1:]):
+        ends = np.flatnonzero(longer)
+        state = _find(held[0], shorter[ends - 1])
+        ends, state = ends[state >= 0], state[state >= 0]
+        chances = chances.copy()
+        chances[ends] *= 1 - held[1][state] / UNITS / counts[ends - 1]
+        at = _find(arcs[0], longer)
+        ends, found = np.flatnonzero(at >= 0), arcs[1][at[at >= 0]]
+        chances[ends] += (found - DISCOUNT) / counts[ends - 1]
+        counts = np.zeros(len(longer), np.int64)
+        counts[ends] = found
+    return chances
 
 
 @tidy
@@ -188,7 +225,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
 
     Tokens are words, A-Z lower-cased, and one end per text. Each known word
     gives up a part of its count to unknown ones, which count as one token.
-    N-grams of up to ``order`` words refine this where they are frequent.
+    N-grams of up to ``order`` words refine this where they occur at least twice.
 
     A missing or empty text has its end only. Other columns are ignored,
     repeated rows scored each. Returns ``doc_id``, ``n_tokens``, ``n_known``,
@@ -206,25 +243,22 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
     tokens = tokens or 0
     # The part of its count that a known word gives up for unknown ones.
     given = min(0.9, max(0.1, once / max(1, once + 2 * twice)))
-    least = max(2.0, tokens / STATE_PART)
-    frequent = totals.filter(F.col("n") >= least).toArrow()
-    counts = frequent.column("n").to_numpy()
-    model = Automaton(frequent.column("word").to_numpy(), counts, (counts - given) / max(1, tokens))
-    for length in range(2, order + 1):
-        model.extend(*_count_longer(blocks, model, least), last=length == order)
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # As many ranges as blocks, so that neither grows with the corpus.
+    bits = max(RANGE_BITS, blocks.count().bit_length())
+    arcs, held = _learn_ngrams(blocks, order, bits)
 
     def score(block: pa.Table, others: pa.Table) -> pa.Table:
-        model, row = shared.value, block.to_pylist()[0]
+        row = block.to_pylist()[0]
         words, numbers, borders, _ = _read(row)
         counts = np.array(row["counts"], np.int64)
-        counts[others.column("place").to_numpy()] = others.column("n").to_numpy()
-        places = _places(words, model.words)
-        chances = np.log10(np.where(counts > 0, counts - given, given * kinds) / tokens) if tokens else np.zeros(len(counts))
+        part = lambda kind: others.filter(pc.equal(others.column("kind"), kind))
+        counts[part("word").column("place").to_numpy()] = part("word").column("n").to_numpy()
+        chances = np.where(counts > 0, counts - given, given * kinds) / tokens if tokens else np.ones(len(counts))
         base = np.log10((counts + 1) / (tokens + kinds + 1))[numbers]
         known = (counts > 0)[numbers]
-        scores = [model.score(places[part].tolist(), chances[part].tolist())
-                  for part in np.split(numbers, borders[1:-1])]
+        chances = _follow_arcs(_gram_hashes(words, numbers, borders, order), counts[numbers], chances[numbers],
+                               _joined(part("arc")), _joined(part("failure arc")))
+        scores = np.add.reduceat(np.log10(chances), borders[:-1])
         sizes = np.diff(borders)
         return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": sizes,
                          "n_known": np.add.reduceat(known.astype(np.int64), borders[:-1]),
@@ -232,6 +266,9 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
                          "base_score": np.add.reduceat(base, borders[:-1]), "score": pa.array(scores, pa.float64())})
 
     # A block only needs counts of words that other blocks have too.
-    others = words.join(totals, "word").filter("n != own").select(F.col("block").alias("to"), "place", "n")
+    others = words.join(totals, "word").filter("n != own").select(
+        F.col("block").alias("to"), "place", "n", F.lit("word").alias("kind"))
+    for table, kind in ((arcs, "arc"), (held, "failure arc")):
+        others = others.unionByName(table.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
     return blocks.groupBy("block").cogroup(others.groupBy("to")).applyInArrow(
         score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
