@@ -80,6 +80,10 @@ def _parity(values: np.ndarray, words: int) -> list[int]:
     return np.packbits(bits.astype(np.uint8)).view(np.int64).tolist()
 
 
+def _set_name(shingles: np.ndarray) -> int:
+    return int(mix(shingles + np.uint64(len(shingles))).sum(dtype=np.uint64).view(np.int64))
+
+
 def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Size, hash, parity bits and rarest shingles of each text's set.
 
@@ -96,7 +100,7 @@ def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
             for start, end in zip(borders[:-1].tolist(), borders[1:].tolist()):
                 own, size = values[start:end], end - start
                 parities.append(_parity(own, PARITY_WORDS) + (_parity(own, FINE_WORDS) if size >= FINE_SIZE else []))
-                names.append(int(mix(own + np.uint64(size)).sum(dtype=np.uint64).view(np.int64)))
+                names.append(_set_name(own))
                 order = np.argsort(weight[start:end], kind="stable")
                 first = size - -(-percent * size // 100) + 1 if size else 0
                 firsts.append(own[order[:first]].view(np.int64))
@@ -133,9 +137,12 @@ def _candidates(rows: DataFrame, others: DataFrame, percent: int, condition: Col
     return pairs.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
     """The pairs that are similar enough, each compared once.
 
+    Unless ``every`` one is asked for, pairs that cannot join two groups are
+    left out.
+
     Parity bits that differ show shingles that only one of both sets has. The
     sets of the pairs that are left are made again from their texts.
     """
@@ -143,7 +150,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         for batch in batches:
             values, borders = shingles(*word_hashes(batch.column(1)), width)
             lists = pa.ListArray.from_arrays(pa.array(borders.astype(np.int32)), pa.array(values.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["set", "shingles"])
+            # A repeated id may bring a text that has another set.
+            names = [_set_name(values[start:end]) for start, end in zip(borders[:-1], borders[1:])]
+            right = pa.array(np.array(names, np.int64) == batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["set", "shingles"]).filter(right)
 
     for end in ("a", "b"):
         summary = sets.select(F.col("set").alias(end), F.col("size").alias(f"size_{end}"), F.col("parity").alias(f"parity_{end}"))
@@ -169,6 +179,8 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return save(pairs.filter(shared >= F.col("least")).select("a", "b"), "similar-pairs")
 
+    if every:
+        return compare(pairs)
     # First one pair of each set, then those that may join two groups.
     first = pairs.groupBy("b").agg(F.min_by(F.struct("a", "least"), "a").alias("first")).select("first.a", "b", "first.least")
     links = compare(first)
@@ -182,49 +194,76 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
 @tidy
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """Groups of documents linked by similar sets of word n-grams.
+    """Documents with similar sets of word n-grams, counted and grouped.
 
     Two documents link when their sets of ``width``-word shingles share at
-    least ``percent`` of their union. Equal sets count as one. Sets that share
-    a rare shingle are first compared with one of them only, which joins most
-    groups of near copies; then each remaining pair of different groups.
+    least ``percent`` of their union. Equal sets are compared as one; all
+    pairs of different sets that may be similar are compared.
 
     A text with fewer words has one shingle; an empty or missing one has none
     and links with nothing. Other columns are ignored. Returns a row per input
-    row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that
-    links reach.
+    row: ``doc_id``, ``n_shingles``, ``n_links`` (how many other rows it links
+    with) and ``component_id``, the smallest id that links reach.
     """
     docs = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
     with arrow_rows(docs.sparkSession, 2000):
         described = _describe_sets(docs, width, percent)
-        groups = _link_sets(docs, described, width, percent)
+        rows = _shared_rows(described)
+        pairs = _candidates(rows, rows, percent, F.expr("a.set < b.set"))
+        links = _verified(pairs, _paired_sets(described, rows), docs, width, percent, every=True)
+        # Rows that repeat both id and text are compared each.
+        links = save(links.distinct(), "distinct-links")
+        groups = connected_components(links)
+    copies = save(described.filter("size > 0").groupBy("set").agg(F.count("*").alias("copies")), "set-copies")
+    both = links.select(F.col("a").alias("from"), F.col("b").alias("set")).union(links.select("b", "a"))
+    linked = both.join(copies, "set").groupBy(F.col("from").alias("set")).agg(F.sum("copies").alias("linked"))
+    counted = copies.join(linked, "set", "left").select(
+        "set", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
+    return _name_groups(described.join(counted, "set", "left"), groups).select(
+        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id")
+
+
+def _name_groups(described: DataFrame, groups: DataFrame) -> DataFrame:
+    """Add ``component_id``, the smallest document id of each group of sets."""
     # A set without shingles stays alone, named by its document.
-    placed = described.join(groups.withColumnRenamed("node", "set"), "set", "left").select(
-        "doc_id", "size", F.coalesce("component", "set").alias("component"))
+    placed = described.join(groups.withColumnRenamed("node", "set"), "set", "left").withColumn(
+        "component", F.coalesce("component", "set"))
     full, empty = placed.filter("size > 0"), placed.filter("size = 0")
     smallest = save(full.groupBy("component").agg(F.min("doc_id").alias("component_id")), "smallest-ids")
-    full = full.join(smallest, "component")
-    columns = ["doc_id", F.col("size").alias("n_shingles")]
-    return full.select(*columns, "component_id").union(empty.select(*columns, F.col("doc_id").alias("component_id")))
+    return full.join(smallest, "component").unionByName(empty.withColumn("component_id", F.col("doc_id")))
 
 
-def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
-    """``node`` and ``component`` of the sets that have a similar one."""
+def _shared_rows(described: DataFrame) -> DataFrame:
+    """The rarest shingles of each set that are also among those of another."""
     rows = described.filter("size > 0").select("set", "size", F.posexplode("first").alias("place", "shingle"))
     shared = rows.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
     shared = shared.filter("low < high").select("shingle")
-    rows = save(rows.join(shared, "shingle").distinct(), "shared-rows")
+    return save(rows.join(shared, "shingle").distinct(), "shared-rows")
+
+
+def _paired_sets(described: DataFrame, rows: DataFrame) -> DataFrame:
+    """Size, parity bits and a document of each set in ``rows``."""
+    return save(described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
+                                             F.first("parity").alias("parity"))
+                .join(rows.select("set").distinct(), "set"), "sets")
+
+
+def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int) -> DataFrame:
+    """``node`` and ``component`` of the sets that have a similar one.
+
+    Sets that share a rare shingle are first compared with one of them only,
+    which joins most groups of near copies; then each remaining pair of
+    different groups. The groups are those of all links.
+    """
+    rows = _shared_rows(described)
     # Of near copies, the one with the fewest changes has the most shared shingles. It leads.
     rows = rows.join(rows.groupBy("set").agg(F.count("*").alias("n")), "set")
     leaders = rows.groupBy("shingle").agg(F.max_by("set", F.struct("n", "set")).alias("leader"))
     rows = save(rows.drop("n").join(leaders, "shingle"), "led-rows")
 
-    sets = save(described.groupBy("set").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"),
-                                             F.first("parity").alias("parity"))
-                .join(rows.select("set").distinct(), "set"), "sets")
-
+    sets = _paired_sets(described, rows)
     first = rows.filter("set = leader")
-    links = _verified(_candidates(rows, first, percent), sets, docs, width, percent)
+    links = _verified(_candidates(rows, first, percent), sets, docs, width, percent, every=False)
     groups = connected_components(links)
 
     # Sets outside the largest group of a shingle meet all others of that shingle.
@@ -239,7 +278,17 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     rest = save(_candidates(rows.filter("component != largest"), rows, percent, apart), "remaining-pairs")
     if rest.isEmpty():
         return groups
-    return connected_components(links.union(_verified(rest, sets, docs, width, percent)))
+    return connected_components(links.union(_verified(rest, sets, docs, width, percent, every=False)))
+
+
+@tidy
+def _find_groups(docs: DataFrame, width: int, percent: int, id: str, text: str) -> DataFrame:
+    """``doc_id`` and ``component_id`` as in ``group_similar``, without counting links."""
+    docs = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
+    with arrow_rows(docs.sparkSession, 2000):
+        described = _describe_sets(docs, width, percent)
+        groups = _link_sets(docs, described, width, percent)
+    return _name_groups(described, groups).select("doc_id", "component_id")
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
@@ -249,6 +298,6 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, i
     Rows that repeat an id stay or go together; see ``group_similar``.
     """
     name = free_name(docs, "kept_id")
-    groups = group_similar(docs, width, percent, id, text)
+    groups = _find_groups(docs, width, percent, id, text)
     others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
     return docs.join(others, docs[id] == others[name], "left_anti")
