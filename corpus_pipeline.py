@@ -15,6 +15,8 @@ from depotlens.llm.tables import read_documents, save
 LEAST_SIMILARITY = 0.1
 # The part of all tokens that the mixture may use.
 MIXTURE_SHARE = 0.8
+# How often the mixture may take a document where its language is scarce.
+MIXTURE_EPOCHS = 4
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,8 +38,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents chosen so that forms, languages and sources reach their weights."""
-    return mixing.take_mixed(docs, queries.mixture_levels(docs), queries.MIXTURE, MIXTURE_SHARE)
+    """Documents chosen so that forms, languages and sources reach their weights.
+
+    Scarce ones are repeated.
+    """
+    return mixing.take_mixed(docs, queries.mixture_levels(docs), queries.MIXTURE, MIXTURE_SHARE, MIXTURE_EPOCHS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

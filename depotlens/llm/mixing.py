@@ -130,9 +130,9 @@ def mix_sources(docs: DataFrame, levels: list[Column], weights: dict[str, float]
 
 
 def take_mixed(docs: DataFrame, levels: list[Column], weights: dict[str, float], budget_share: float,
-               seed: int = 17, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The chosen documents themselves, each once; see ``mix_sources``."""
-    chosen = mix_sources(docs, levels, weights, budget_share, 1, seed, id, text)
+               epochs: int = 1, seed: int = 17, id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The chosen documents themselves, once for each epoch; see ``mix_sources``."""
+    chosen = mix_sources(docs, levels, weights, budget_share, epochs, seed, id, text)
     name = free_name(docs, "chosen_id")
-    chosen = chosen.select(F.col("doc_id").alias(name)).distinct()
-    return docs.join(chosen, docs[id].eqNullSafe(chosen[name]), "left_semi")
+    chosen = chosen.select(F.col("doc_id").alias(name), "epoch").distinct().select(name)
+    return docs.join(chosen, docs[id].eqNullSafe(chosen[name])).select(*[docs[column] for column in docs.columns])

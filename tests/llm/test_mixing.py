@@ -68,6 +68,12 @@ def test_odd_documents(spark):
     assert mixing.mix_sources(empty_frame(spark), [F.lit("a")], {}).count() == 0
 
 
+def test_scarce_documents_are_taken_once_for_each_epoch(spark):
+    docs = spark.createDataFrame([(k, "w w w", "b" if k < 10 else "a") for k in range(100)], "doc_id long, text string, source string")
+    taken = Counter(r.doc_id for r in mixing.take_mixed(docs, [docs["source"]], {}, 0.6, epochs=3).collect())
+    assert all(taken[k] == 3 for k in range(10)) and sum(taken.values()) == 60 and max(taken.values()) == 3
+
+
 def test_words_are_counted_with_an_end(spark):
     rows = spark.createDataFrame([(None,), ("",), (" \n",), ("a",), (" a  b\tc ",)], "text string")
     assert [r.n for r in rows.select(mixing.count_words(rows.text).alias("n")).collect()] == [1, 1, 1, 2, 4]
