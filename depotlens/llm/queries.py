@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.llm import (
-    co_training, exact_dedup, language_id, language_model, mixing, near_duplicates, packing, sharding, vector_search,
+    co_training, divergence, exact_dedup, language_id, language_model, mixing, near_duplicates, packing, sharding,
+    vector_copies, vector_search,
 )
 from depotlens.llm.tables import in_share, read_documents
 
@@ -91,3 +92,13 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{tables_dir.rstrip('/')}/labels.parquet")
     good = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
     return co_training.score_quality(docs, labels.select("doc_id", good.alias("good")), [docs["source"], docs["lang"]])
+
+
+def source_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's words differ from other sources and from its language."""
+    return divergence.audit_sources(read_documents(spark, tables_dir))
+
+
+def similar_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with equal labels and a cosine of at least 0.98."""
+    return vector_copies.group_vectors(spark.read.parquet(f"{tables_dir.rstrip('/')}/embeddings.parquet"))
