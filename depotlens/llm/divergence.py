@@ -49,10 +49,13 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _share(count: str | Column, total: str | Column) -> Column:
-    """Billionths of a smoothed total, at least 1, without rounding errors."""
-    count, total = (F.col(c) if isinstance(c, str) else c for c in (count, total))
-    parts = (count + 1).cast("decimal(20,0)") * F.lit(1_000_000_000).cast("decimal(10,0)")
-    return F.call_function("div", parts, F.greatest(total, F.lit(1)).cast("decimal(20,0)")) + 1
+    """Billionths of a smoothed total, at least 1, by long division, as a product could overflow."""
+    rest, whole = (F.col(count) if isinstance(count, str) else count) + 1, F.lit(1)
+    total = F.greatest(F.col(total) if isinstance(total, str) else total, F.lit(1))
+    for unit in (1_000_000, 1000, 1):
+        whole += F.call_function("div", rest * 1000, total) * unit
+        rest = rest * 1000 % total
+    return whole
 
 
 def _difference(own: str, other: str) -> Column:
@@ -125,12 +128,13 @@ def audit_sources(docs: DataFrame, least_docs: int = 3, ranks: int = 200, text:
     docs = docs.select(filled(lang).alias("lang"), filled(source).alias("source"), filled(text).cast("binary").alias("text"))
     with arrow_rows(docs.sparkSession, 500):
         found = docs.mapInArrow(_count_terms, "lang string, source string, term binary, count long, docs long")
-        found = save(found.groupBy("lang", "source", "term").agg(F.sum("count").alias("count"), F.sum("docs").alias("docs")),
-                     "term-counts")
-    of_term = Window.partitionBy("lang", "term")
-    kept = found.select("*", F.sum("docs").over(of_term).alias("all_docs"), F.sum("count").over(of_term).alias("all_count"),
-                        (F.min("source").over(of_term) == F.col("source")).alias("first"))
-    kept = save(kept.filter(F.col("all_docs") >= least_docs).drop("docs", "all_docs"), "kept-terms")
+        # Dealt by term once, for both sums; tasks have added up their own documents before.
+        found = found.repartition("lang", "term").groupBy("lang", "source", "term").agg(
+            F.sum("count").alias("count"), F.sum("docs").alias("docs"))
+        of_term = Window.partitionBy("lang", "term")
+        kept = found.select("*", F.sum("docs").over(of_term).alias("all_docs"), F.sum("count").over(of_term).alias("all_count"),
+                            (F.min("source").over(of_term) == F.col("source")).alias("first"))
+        kept = save(kept.filter(F.col("all_docs") >= least_docs).drop("docs", "all_docs"), "kept-terms")
 
     languages = kept.groupBy("lang").agg(F.count_if("first").alias("terms"), F.sum("count").alias("lang_size"))
     sizes = docs.select("lang", "source").distinct().join(
