@@ -56,3 +56,28 @@ PROBE_GAP = f"""
 SELECT site, date, temperature1, temperature2,
   CAST(CAST(temperature2 AS DECIMAL(12, 2)) - CAST(temperature1 AS DECIMAL(12, 2)) AS DOUBLE) AS gap
 FROM ({DAILY_MEANS})"""
+
+HOURLY_TEMPERATURES = """
+WITH value AS (
+  SELECT DISTINCT site, date_time, 1 AS probe, temperature1 AS value FROM sensor_reading
+  UNION ALL SELECT DISTINCT site, date_time, 2, temperature2 FROM sensor_reading
+)
+SELECT site, date_trunc('hour', date_time) AS hour,
+  avg(value) FILTER (WHERE probe = 1) AS temperature1, avg(value) FILTER (WHERE probe = 2) AS temperature2,
+  count(value) FILTER (WHERE probe = 1) AS values1, count(value) FILTER (WHERE probe = 2) AS values2
+FROM value WHERE date_time IS NOT NULL GROUP BY ALL"""
+
+# The next time with a value ends an outage; all times before it that lack one share it.
+PROBE_OUTAGES = """
+WITH reading AS (
+  SELECT site, date_time, unnest(['temperature1', 'temperature2']) AS probe,
+    unnest([bool_or(temperature1 IS NOT NULL), bool_or(temperature2 IS NOT NULL)]) AS filled
+  FROM sensor_reading WHERE date_time IS NOT NULL GROUP BY site, date_time
+), ended AS (
+  SELECT *, min(CASE WHEN filled THEN date_time END) OVER (
+    PARTITION BY site, probe ORDER BY date_time ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS resumed_at
+  FROM reading
+)
+SELECT site, probe, min(date_time) AS started_at, resumed_at, count(*) AS missed,
+  datediff('microsecond', min(date_time), resumed_at) // 1000000 AS seconds
+FROM ended WHERE NOT filled GROUP BY site, probe, resumed_at"""
