@@ -137,11 +137,8 @@ def _candidates(rows: DataFrame, others: DataFrame, percent: int, condition: Col
     return pairs.select(F.least("a.set", "b.set").alias("a"), F.greatest("a.set", "b.set").alias("b")).distinct()
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int, every: bool) -> DataFrame:
-    """The pairs that are similar enough, each compared once.
-
-    Unless ``every`` one is asked for, pairs that cannot join two groups are
-    left out.
+def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs that are similar enough, compared once and only if they may join two groups.
 
     Parity bits that differ show shingles that only one of both sets has. The
     sets of the pairs that are left are made again from their texts.
@@ -179,8 +176,6 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
         shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
         return save(pairs.filter(shared >= F.col("least")).select("a", "b"), "similar-pairs")
 
-    if every:
-        return compare(pairs)
     # First one pair of each set, then those that may join two groups.
     first = pairs.groupBy("b").agg(F.min_by(F.struct("a", "least"), "a").alias("first")).select("first.a", "b", "first.least")
     links = compare(first)
@@ -194,33 +189,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
 @tidy
 def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
                   text: str = "text") -> DataFrame:
-    """Documents with similar sets of word n-grams, counted and grouped.
+    """Documents with similar sets of word n-grams, in groups.
 
     Two documents link when their sets of ``width``-word shingles share at
-    least ``percent`` of their union. Equal sets are compared as one; all
-    pairs of different sets that may be similar are compared.
+    least ``percent`` of their union. Equal sets are compared as one. Sets
+    are compared with one that stands for their group, and only then with those of
+    other groups, so near copies are not expanded into all their pairs.
 
     A text with fewer words has one shingle; an empty or missing one has none
-    and links with nothing. Other columns are ignored. Returns a row per input
-    row: ``doc_id``, ``n_shingles``, ``n_links`` (how many other rows it links
-    with) and ``component_id``, the smallest id that links reach.
+    and links with nothing. Long texts are compared whole. Other columns are
+    ignored. Returns a row per input row: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest id that links reach.
     """
     docs = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
     with arrow_rows(docs.sparkSession, 2000):
         described = _describe_sets(docs, width, percent)
-        rows = _shared_rows(described)
-        pairs = _candidates(rows, rows, percent, F.expr("a.set < b.set"))
-        links = _verified(pairs, _paired_sets(described, rows), docs, width, percent, every=True)
-        # Rows that repeat both id and text are compared each.
-        links = save(links.distinct(), "distinct-links")
-        groups = connected_components(links)
-    copies = save(described.filter("size > 0").groupBy("set").agg(F.count("*").alias("copies")), "set-copies")
-    both = links.select(F.col("a").alias("from"), F.col("b").alias("set")).union(links.select("b", "a"))
-    linked = both.join(copies, "set").groupBy(F.col("from").alias("set")).agg(F.sum("copies").alias("linked"))
-    counted = copies.join(linked, "set", "left").select(
-        "set", (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links"))
-    return _name_groups(described.join(counted, "set", "left"), groups).select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("n_links", F.lit(0)).alias("n_links"), "component_id")
+        groups = _link_sets(docs, described, width, percent)
+    return _name_groups(described, groups).select("doc_id", F.col("size").alias("n_shingles"), "component_id")
 
 
 def _name_groups(described: DataFrame, groups: DataFrame) -> DataFrame:
@@ -263,7 +248,7 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
 
     sets = _paired_sets(described, rows)
     first = rows.filter("set = leader")
-    links = _verified(_candidates(rows, first, percent), sets, docs, width, percent, every=False)
+    links = _verified(_candidates(rows, first, percent), sets, docs, width, percent)
     groups = connected_components(links)
 
     # Sets outside the largest group of a shingle meet all others of that shingle.
@@ -278,17 +263,7 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     rest = save(_candidates(rows.filter("component != largest"), rows, percent, apart), "remaining-pairs")
     if rest.isEmpty():
         return groups
-    return connected_components(links.union(_verified(rest, sets, docs, width, percent, every=False)))
-
-
-@tidy
-def _find_groups(docs: DataFrame, width: int, percent: int, id: str, text: str) -> DataFrame:
-    """``doc_id`` and ``component_id`` as in ``group_similar``, without counting links."""
-    docs = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    with arrow_rows(docs.sparkSession, 2000):
-        described = _describe_sets(docs, width, percent)
-        groups = _link_sets(docs, described, width, percent)
-    return _name_groups(described, groups).select("doc_id", "component_id")
+    return connected_components(links.union(_verified(rest, sets, docs, width, percent)))
 
 
 def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, id: str = "doc_id",
@@ -298,6 +273,6 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, i
     Rows that repeat an id stay or go together; see ``group_similar``.
     """
     name = free_name(docs, "kept_id")
-    groups = _find_groups(docs, width, percent, id, text)
+    groups = group_similar(docs, width, percent, id, text)
     others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
     return docs.join(others, docs[id] == others[name], "left_anti")

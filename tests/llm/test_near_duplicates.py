@@ -13,23 +13,21 @@ def word_sets(text, width=5):
 
 
 def brute_force(rows):
-    """Size, links and smallest linked id of each row, by comparing all pairs."""
+    """Size and smallest linked id of each row, by comparing all pairs."""
     sets = [(doc_id, word_sets(text)) for doc_id, text in rows]
-    group, links = list(range(len(sets))), [0] * len(sets)
+    group = list(range(len(sets)))
     for a, (_, x) in enumerate(sets):
         for b, (_, y) in enumerate(sets[:a]):
             if x and 100 * len(x & y) >= 80 * len(x | y):
-                links[a] += 1
-                links[b] += 1
                 group = [group[b] if g == group[a] else g for g in group]
     least = {}
     for g, (doc_id, _) in zip(group, sets):
         least[g] = min(least.get(g, doc_id), doc_id)
-    return sorted((doc_id, len(s), n, least[g]) for g, n, (doc_id, s) in zip(group, links, sets))
+    return sorted((doc_id, len(s), least[g]) for g, (doc_id, s) in zip(group, sets))
 
 
 def result(df):
-    return sorted((r.doc_id, r.n_shingles, r.n_links, r.component_id) for r in near_duplicates.group_similar(df).collect())
+    return sorted((r.doc_id, r.n_shingles, r.component_id) for r in near_duplicates.group_similar(df).collect())
 
 
 def test_odd_documents_match_all_pairs(spark):
@@ -53,7 +51,7 @@ def test_chains_and_shared_passages_match_all_pairs(spark):
     docs, expected = spark.createDataFrame(rows, "doc_id long, text string").repartition(5), brute_force(rows)
     assert result(docs) == expected
     kept = near_duplicates.keep_one_of_each_group(docs)
-    assert sorted(r.doc_id for r in kept.collect()) == [row[0] for row in expected if row[0] == row[3]]
+    assert sorted(r.doc_id for r in kept.collect()) == [row[0] for row in expected if row[0] == row[2]]
 
 
 def test_one_document_of_each_group_stays(spark):
