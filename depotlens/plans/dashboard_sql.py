@@ -76,3 +76,10 @@ DASHBOARD_SALES_LOAD = """
 SELECT customer_code, sales_area, vreg_no, total_sales, refill_6kg, refill_13kg, refill_50kg,
   outright_6kg, outright_13kg, outright_50kg
 FROM dashboard_sale"""
+
+DASHBOARD_PIVOT = """
+SELECT sales_area, vreg_no, grouping(sales_area) = 1 AS all_areas, grouping(vreg_no) = 1 AS all_vehicles,
+  count(*) AS rows, count(DISTINCT total_sales) AS unique_values, sum(total_sales)::BIGINT AS total, avg(total_sales) AS average,
+  quantile_cont(total_sales, 0.5) AS median, min(total_sales) AS minimum, max(total_sales) AS maximum,
+  var_samp(total_sales) AS variance, sum(total_sales) / nullif((SELECT sum(total_sales) FROM dashboard_sale), 0) AS share
+FROM dashboard_sale GROUP BY CUBE (sales_area, vreg_no)"""

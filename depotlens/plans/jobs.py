@@ -25,11 +25,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators.relational import sort_rows
-from depotlens.plans import dashboard, sales, sensors
+from depotlens.plans import dashboard, logistics, sales, sensors
 from depotlens.session import checkpoint_root
-from depotlens.sources.csv import read_csv, read_logger_folders
+from depotlens.sources.csv import find_logger_headers, read_csv, read_logger_folders, read_named_csv, write_csv
 from depotlens.sources.publish import html_digest, write_datasets, write_report_bundle
-from depotlens.sources.schemas import DASHBOARD_SALE
+from depotlens.sources.schemas import DASHBOARD_SALE, LOGGER_FILE
 from depotlens.sources.tables import load_sales_tables
 
 # The four reports of the mailed workbook, one dataset per sheet.
@@ -191,6 +191,24 @@ def dashboard_refresh(spark: SparkSession, export_path: str, out_root: str | Non
     return write_datasets(spark, datasets, root)
 
 
+# Columns of the dashboard's data and their headers in its CSV export.
+EXPORT_HEADERS = {
+    "customer_code": "CustomerCode", "sales_area": "Sales.Area.Name", "vreg_no": "VRegNo", "total_sales": "TotalSales",
+    "refill_6kg": "Pro_Refill.6Kg", "refill_13kg": "Pro_Refill.13Kg", "refill_50kg": "Pro_Refill.50Kg",
+    "outright_6kg": "Pro_Outright.6Kg", "outright_13kg": "Pro_Outright.13Kg", "outright_50kg": "Pro_Outright.50Kg",
+}
+
+
+def dashboard_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the dashboard's CSV export, a row per sale of the fact, under its own
+    headers, and return it as loaded by these headers."""
+    path = f"{(out_root or _default_root(spark, 'dashboard_export')).rstrip('/')}/export"
+    sales_rows = logistics.sales_once(load_sales_tables(spark, tables_dir)).withColumns(
+        {"customer_code": F.concat(F.lit("CU"), F.col("customer_id")), "sales_area": F.col("route_name"), "total_sales": F.col("units")})
+    write_csv(sales_rows.select(*[F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()]), path)
+    return read_named_csv(spark, path, DASHBOARD_SALE, EXPORT_HEADERS)
+
+
 # --- sensors -----------------------------------------------------------------------
 
 def sensor_readings_merge(spark: SparkSession, logger_root: str, out_path: str | None = None) -> DataFrame:
@@ -225,3 +243,24 @@ def temperature_report(spark: SparkSession, logger_root: str, out_root: str | No
     }
     counts = write_datasets(spark, others, root)
     return daily_count.unionByName(counts).orderBy(F.col("report"))
+
+
+def logger_files_import(spark: SparkSession, logger_root: str, out_root: str | None = None) -> DataFrame:
+    """Load logger files laid out as ``site=<site>/source_file=<name>/`` and account for each.
+
+    The merged readings are written to ``<out_root>/sensor_readings``. A file whose
+    header lacks a column is not loaded: it is listed with what it lacks in
+    ``<out_root>/rejected_files`` and has 0 readings in the result, which has a
+    row per file with its first and last reading and the mean of each probe.
+    """
+    root, folders = (out_root or _default_root(spark, "logger_files_import")).rstrip("/"), ("site", "source_file")
+    headers = find_logger_headers(spark, logger_root, LOGGER_FILE, folders)
+    lacks = F.array_compact(F.array(*[F.when(F.col(f"_p{k}").isNull(), field.name) for k, field in enumerate(LOGGER_FILE)]))
+    headers = headers.withColumn("lacks", lacks)
+    headers.filter(F.size("lacks") > 0).select(*folders, "lacks").write.mode("overwrite").parquet(f"{root}/rejected_files")
+    merged = read_logger_folders(spark, logger_root, LOGGER_FILE, folders, headers=headers.filter(F.size("lacks") == 0))
+    merged.write.mode("overwrite").parquet(f"{root}/sensor_readings")
+    loaded = spark.read.schema(merged.schema).parquet(f"{root}/sensor_readings").groupBy(*folders).agg(
+        F.count("*").alias("readings"), F.min("date_time").alias("first_reading"), F.max("date_time").alias("last_reading"),
+        *[F.avg(probe).alias(f"{probe}_mean") for probe in sensors.PROBES])
+    return headers.select(*folders).distinct().join(loaded, list(folders), "left").fillna(0, ["readings"])

@@ -85,3 +85,7 @@ WITH day AS ({TERMINAL_DAY}), terminals AS (
 SELECT t.terminal_name, d::DATE AS sale_date, coalesce(day.total_sales, 0)::BIGINT AS actual, baseline
 FROM terminals t CROSS JOIN range(DATE '2021-06-03', DATE '2021-07-01', INTERVAL 1 DAY) x(d)
 LEFT JOIN day ON day.sale_date = d AND day.terminal_name IS NOT DISTINCT FROM t.terminal_name"""
+
+DASHBOARD_EXPORT = f"""
+SELECT concat('CU', customer_id) AS customer_code, route_name AS sales_area, vreg_no, units::BIGINT AS total_sales,
+  refill_6kg, refill_13kg, refill_50kg, outright_6kg, outright_13kg, outright_50kg FROM ({_SALES})"""
