@@ -16,6 +16,7 @@ raw sources, and every report reuses one fact.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from datetime import date, timedelta
 from concurrent.futures import ThreadPoolExecutor
@@ -30,14 +31,16 @@ from depotlens.session import checkpoint_root
 from depotlens.sources.csv import find_logger_headers, read_csv, read_logger_folders, read_named_csv, write_csv
 from depotlens.sources.publish import html_digest, write_datasets, write_report_bundle
 from depotlens.sources.schemas import DASHBOARD_SALE, LOGGER_FILE
-from depotlens.sources.tables import load_sales_tables
+from depotlens.sources.tables import load_sales_tables, load_table
 
 # The four reports of the mailed workbook, one dataset per sheet.
 BUNDLE_REPORTS = ("daily_scorecard", "vehicle_day_period", "vehicle_yesterday", "terminal_yesterday")
 
 
-def _default_root(spark: SparkSession, job: str) -> str:
-    return f"{checkpoint_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+def _default_root(spark: SparkSession, job: str, *settings: str) -> str:
+    """A folder that is the same for each run of a job with the same input and
+    parameters, so that a rerun replaces the outputs of the run before."""
+    return f"{checkpoint_root(spark)}/{job}-{hashlib.sha256(repr(settings).encode()).hexdigest()[:12]}"
 
 
 def _run_id(start: str, end: str, as_of: str) -> str:
@@ -115,13 +118,42 @@ def sales_fact_refresh(spark: SparkSession, tables_dir: str, out_root: str | Non
     """Keep the fact table under ``out_root`` current: build it when absent,
     then rebuild only its last ``late_days`` dates (sales arrive up to 12
     days late) and return the whole fact read back, equal to a full build."""
-    root = (out_root or _default_root(spark, "sales_fact_refresh")).rstrip("/")
+    root = (out_root or _default_root(spark, "sales_fact_refresh", uuid.uuid4().hex)).rstrip("/")
     if not _exists(spark, f"{root}/sales_fact"):
         build_fact_table(spark, tables_dir, root, start, end)
     since = (date.fromisoformat(end) - timedelta(days=late_days - 1)).isoformat()
     return build_fact_table(spark, tables_dir, root, start, end, refresh_since=since)
 
 
+def sales_fact_table(spark: SparkSession, tables_dir: str, out_root: str | None = None, start: str = sales.PERIOD_START,
+                     end: str = sales.PERIOD_END) -> DataFrame:
+    """Write the period's fact, partitioned by date, with the quarantined sales beside it; return the fact read back."""
+    return build_fact_table(spark, tables_dir, (out_root or _default_root(spark, "sales_fact", tables_dir, start, end)).rstrip("/"), start, end)
+
+
+def sales_without_lines_table(spark: SparkSession, tables_dir: str, out_root: str | None = None,
+                              start: str = sales.PERIOD_START, end: str = sales.PERIOD_END) -> DataFrame:
+    """Write the quarantined sales where ``sales_fact_table`` puts the fact, and return them read back."""
+    path = f"{(out_root or _default_root(spark, 'sales_fact', tables_dir, start, end)).rstrip('/')}/sales_without_lines"
+    quarantined = sales.sales_without_lines(load_sales_tables(spark, tables_dir), start, end)
+    quarantined.write.mode("overwrite").parquet(path)
+    return spark.read.schema(quarantined.schema).parquet(path)
+
+
+def publish_scorecard(spark: SparkSession, tables_dir: str, out_root: str | None = None, as_of: str = sales.AS_OF) -> DataFrame:
+    """Work out the daily scorecard once and write it as a table, as CSV with a header and as the mail's HTML table.
+
+    Returns the table, in ``<out_root>/table``; the others are in ``csv`` and ``mail``.
+    """
+    root = (out_root or _default_root(spark, "daily_scorecard", tables_dir, as_of)).rstrip("/")
+    scorecard = sales.daily_scorecard(sales.sales_fact_from_tables(spark, tables_dir))
+    scorecard.write.mode("overwrite").parquet(f"{root}/table")
+    written = spark.read.schema(scorecard.schema).parquet(f"{root}/table")
+    _run_together(lambda: write_csv(sort_rows(written, ["sale_date"]), f"{root}/csv"),
+                  lambda: scorecard_digest(written, as_of).write.mode("overwrite").parquet(f"{root}/mail"))
+    return written
+
+
 def scorecard_digest(scorecard: DataFrame, as_of: str = sales.AS_OF) -> DataFrame:
     """The daily mail: subject and HTML table of the scorecard, one row per
     day of the period, in date order."""
@@ -140,7 +172,7 @@ def sales_report_run(spark: SparkSession, tables_dir: str, out_root: str | None
     fact reports. On a daily schedule pass ``refresh_since`` (the first
     date late sales can still change) to rebuild only those fact dates.
     """
-    root = (out_root or _default_root(spark, "sales_report_run")).rstrip("/")
+    root = (out_root or _default_root(spark, "sales_report_run", tables_dir, start, end, as_of)).rstrip("/")
     fact = build_fact_table(spark, tables_dir, root, start, end, refresh_since)
     reports = {name: sales.run_fact_report(name, fact, as_of) for name in sales.FACT_REPORTS}
     ordered = {name: sort_rows(df, sales.REPORT_ORDER[name]) for name, df in reports.items()}
@@ -159,7 +191,7 @@ def report_bundle(spark: SparkSession, tables_dir: str, out_root: str | None = N
     """Publish the four workbook reports as one named bundle for a run and
     return ``(report, rows)``. The fact is written once under ``out_root``
     and the four reports read it, instead of each recomputing the joins."""
-    root = (out_root or _default_root(spark, "report_bundle")).rstrip("/")
+    root = (out_root or _default_root(spark, "report_bundle", tables_dir, start, end, as_of)).rstrip("/")
     fact = build_fact_table(spark, tables_dir, root, start, end)
     reports = {n: sales.run_fact_report(n, fact, as_of) for n in BUNDLE_REPORTS}
     return write_report_bundle(spark, reports, f"{root}/bundle", _run_id(start, end, as_of))
@@ -182,7 +214,7 @@ def dashboard_sales_load(spark: SparkSession, export_path: str) -> DataFrame:
 def dashboard_refresh(spark: SparkSession, export_path: str, out_root: str | None = None) -> DataFrame:
     """Load the export once, compute every dashboard dataset with its
     default parameters and write each under ``<out_root>/<name>``."""
-    root = (out_root or _default_root(spark, "dashboard_refresh")).rstrip("/")
+    root = (out_root or _default_root(spark, "dashboard_refresh", export_path)).rstrip("/")
     loaded = dashboard_sales_load(spark, export_path)
     staged = f"{root}/dashboard_sale"
     loaded.write.mode("overwrite").parquet(staged)
@@ -202,7 +234,7 @@ EXPORT_HEADERS = {
 def dashboard_export(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
     """Write the dashboard's CSV export, a row per sale of the fact, under its own
     headers, and return it as loaded by these headers."""
-    path = f"{(out_root or _default_root(spark, 'dashboard_export')).rstrip('/')}/export"
+    path = f"{(out_root or _default_root(spark, 'dashboard_export', tables_dir)).rstrip('/')}/export"
     sales_rows = logistics.sales_once(load_sales_tables(spark, tables_dir)).withColumns(
         {"customer_code": F.concat(F.lit("CU"), F.col("customer_id")), "sales_area": F.col("route_name"), "total_sales": F.col("units")})
     write_csv(sales_rows.select(*[F.col(name).alias(header) for name, header in EXPORT_HEADERS.items()]), path)
@@ -229,7 +261,7 @@ def temperature_report(spark: SparkSession, logger_root: str, out_root: str | No
     """Merge the logger folders, then write site inventory, daily means,
     reading range, probe statistics, site comparison and chart series
     (whole range, all series) each under ``<out_root>/<name>``."""
-    root = (out_root or _default_root(spark, "temperature_report")).rstrip("/")
+    root = (out_root or _default_root(spark, "temperature_report", logger_root, str(comparison_days))).rstrip("/")
     readings = sensor_readings_merge(spark, logger_root, f"{root}/sensor_readings")
     daily_path = f"{root}/daily_means"
     daily_count = write_datasets(spark, {"daily_means": sensors.daily_means(readings)}, root)
@@ -253,7 +285,7 @@ def logger_files_import(spark: SparkSession, logger_root: str, out_root: str | N
     ``<out_root>/rejected_files`` and has 0 readings in the result, which has a
     row per file with its first and last reading and the mean of each probe.
     """
-    root, folders = (out_root or _default_root(spark, "logger_files_import")).rstrip("/"), ("site", "source_file")
+    root, folders = (out_root or _default_root(spark, "logger_files_import", logger_root)).rstrip("/"), ("site", "source_file")
     headers = find_logger_headers(spark, logger_root, LOGGER_FILE, folders)
     lacks = F.array_compact(F.array(*[F.when(F.col(f"_p{k}").isNull(), field.name) for k, field in enumerate(LOGGER_FILE)]))
     headers = headers.withColumn("lacks", lacks)
@@ -264,3 +296,21 @@ def logger_files_import(spark: SparkSession, logger_root: str, out_root: str | N
         F.count("*").alias("readings"), F.min("date_time").alias("first_reading"), F.max("date_time").alias("last_reading"),
         *[F.avg(probe).alias(f"{probe}_mean") for probe in sensors.PROBES])
     return headers.select(*folders).distinct().join(loaded, list(folders), "left").fillna(0, ["readings"])
+
+
+def _daily_means_table(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
+    """Daily means written once, for reports that read them several times."""
+    daily = sensors.daily_means(load_table(spark, tables_dir, "sensor_reading"))
+    path = f"{_default_root(spark, job, tables_dir)}/daily_means"
+    daily.write.mode("overwrite").parquet(path)
+    return spark.read.schema(daily.schema).parquet(path)
+
+
+def site_comparison_table(spark: SparkSession, tables_dir: str, n: int = sensors.COMPARISON_DAYS) -> DataFrame:
+    """Sites side by side on the first site's first ``n`` dates."""
+    return sensors.site_comparison(_daily_means_table(spark, tables_dir, "site_comparison"), n)
+
+
+def site_comparison_wide_table(spark: SparkSession, tables_dir: str, n: int = sensors.COMPARISON_DAYS) -> DataFrame:
+    """The site comparison with a column per site and probe."""
+    return sensors.site_comparison_wide(_daily_means_table(spark, tables_dir, "site_comparison_wide"), n)

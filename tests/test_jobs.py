@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from depotlens.plans import dashboard, jobs, sales, sensors
+from depotlens.session import checkpoint_root
 from depotlens.sources import schemas
 from depotlens.sources.csv import write_csv
 from tests.sales_cases import sales_tables, write_tables
@@ -101,3 +102,23 @@ def test_refresh_follows_emptied_dates_and_wider_periods(spark, workdir):
     tables["sale_order"] = tables["sale_order"].filter("sale_id != 4")
     write_tables(spark, tables, f"{workdir}/after")
     assert build("after", **(wide | {"refresh_since": "2021-01-05"})) == _rows(sales.sales_fact(tables))
+
+
+def test_reruns_leave_one_set_of_outputs(spark, workdir):
+    tables = sales_tables(spark)
+    write_tables(spark, tables, f"{workdir}/tables")
+    folders = lambda: sorted(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    card, fact = sales.daily_scorecard(sales.sales_fact(tables)), sales.sales_fact(tables)
+    quarantined = sales.sales_without_lines(tables)
+    for run in range(2):
+        assert _rows(jobs.publish_scorecard(spark, f"{workdir}/tables")) == _rows(card)
+        assert _rows(jobs.sales_fact_table(spark, f"{workdir}/tables")) == _rows(fact)
+        assert _rows(jobs.sales_without_lines_table(spark, f"{workdir}/tables")) == _rows(quarantined)
+        jobs.report_bundle(spark, f"{workdir}/tables")
+        if run == 0:
+            after_first = folders()
+    assert folders() == after_first
+    jobs.publish_scorecard(spark, f"{workdir}/tables", f"{workdir}/card")
+    lines = sorted(r.value for r in spark.read.text(f"{workdir}/card/csv").collect())
+    assert lines[-1].startswith("sale_date,visits,") and len(lines) == card.count() + 1
+    assert spark.read.parquet(f"{workdir}/card/mail").first().rows == card.count()
