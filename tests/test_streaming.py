@@ -6,6 +6,7 @@ from depotlens.plans import sales, sensors
 from depotlens.sources import schemas
 from depotlens.streaming.daily_means import read_daily_means, start_daily_means_stream
 from depotlens.streaming.daily_totals import read_daily_totals, start_daily_totals_stream
+from depotlens.streaming.late_lines import STREAMS, read_totals_with_pending, start_late_lines_stream
 from tests.sales_cases import sales_tables, write_tables
 
 
@@ -60,3 +61,23 @@ def test_change_log_replay_is_idempotent(spark, workdir):
     write_changes(spark.createDataFrame([("a", 5)], "k string, v long"), 1, path)
     assert sorted(map(tuple, latest(spark, path, ["k"], ["k", "v"]).collect())) == [("a", 5), ("b", 2)]
     assert spark.read.parquet(path).count() == 3
+
+
+def test_pending_sale_counts_once_its_lines_arrive(spark, workdir):
+    tables = sales_tables(spark)
+    write_tables(spark, tables, f"{workdir}/tables")
+    args = dict(incoming_dir=f"{workdir}/in", tables_dir=f"{workdir}/tables", output_dir=f"{workdir}/out", checkpoint_dir=f"{workdir}/ckpt")
+
+    def arrive(batch, **conditions):
+        for name in STREAMS:
+            tables[name].filter(conditions.get(name, "false")).write.parquet(f"{workdir}/in/{name}/{batch}")
+        start_late_lines_stream(spark, **args).awaitTermination()
+        return {r.sale_date.day: tuple(r)[1:] for r in read_totals_with_pending(spark, args["output_dir"]).collect()}
+
+    # Sale 1 comes with one of its lines, sale 2 without any, and sale 4's line and sale 3's returns before their sales.
+    first = arrive("a", sale_order="sale_id in (1, 2)", sale_detail="sale_id = 4 or material_code = 130", sale_refill_exchange="sale_id = 3")
+    assert first == {4: (1, 1, 1, 1)}
+    last = arrive("b", sale_order="sale_id > 2", sale_detail="sale_id != 4 and material_code != 130", sale_refill_exchange="sale_id = 1")
+    assert last == {4: (7, 2, 3, 0), 5: (10, 10, 1, 1), 6: (1, 1, 1, 0)}
+    start_late_lines_stream(spark, **args).awaitTermination()
+    assert {r.sale_date.day: tuple(r)[1:] for r in read_totals_with_pending(spark, args["output_dir"]).collect()} == last
