@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.tables import save, tidy
@@ -69,7 +69,7 @@ def _logits(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights[0] + features @ weights[1:]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], held: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of both views' classifiers, and of their calibrated sum.
 
     In each round a classifier labels the pool's documents that it is surest
@@ -112,17 +112,19 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: list[Column],
     ``categories``, length and layout.
 
     A missing text counts as empty and missing categories as a value of their
-    own. Rows that repeat an id are scored each, other columns ignored. Without
-    labels of both kinds all scores are 0.5. Returns ``doc_id``, ``score``,
+    own. Rows that repeat an id are scored each, other columns ignored. With fewer
+    than five labels of a kind all scores are 0.5. Returns ``doc_id``, ``score``,
     ``text_score`` and ``metadata_score``, from 0 to 1.
     """
     content = F.coalesce(docs[text], F.lit(""))
     rows = docs.select(docs[id].cast("long").alias("doc_id"), content.alias("text"),
                        *[column.alias(f"c{k}") for k, column in enumerate(categories)])
     labels = labels.select("doc_id", "good").dropna().groupBy("doc_id").agg(F.bool_and("good").alias("good"))
-    labels = save(_sample(labels, SAMPLE), "quality-labels")
+    # Every fifth label of each kind is kept for calibration; words are not chosen by these.
+    place = F.row_number().over(Window.partitionBy("good").orderBy(F.xxhash64("doc_id"), "doc_id"))
+    labels = save(_sample(labels, SAMPLE).withColumn("held", place % 5 == 0), "quality-labels")
 
-    seen = rows.join(labels, "doc_id").select("good", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+    seen = rows.join(labels.filter("not held"), "doc_id").select("good", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
     bad = F.count_if(~F.col("good"))
     telling = seen.filter("word != ''").groupBy("word").agg(bad.alias("bad"), (bad / F.count("*")).alias("share")).filter(
         (F.col("bad") >= LEAST_DOCUMENTS) & (F.col("share") >= LEAST_SHARE))
@@ -132,10 +134,11 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: list[Column],
     lists = [F.array(*[column.cast("double") for column in view.values()]).alias(f"view{k}") for k, view in enumerate(views)]
     features = save(rows.select("doc_id", *lists), "quality-features")
 
-    known = features.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).select("view0", "view1", "good").toPandas()
+    known = features.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).select("view0", "view1", "good", "held").toPandas()
     pool = _sample(features.join(labels, "doc_id", "left_anti"), SAMPLE).select("view0", "view1").toPandas()
     good = known["good"].to_numpy(float)
-    if len(set(good[::5])) < 2 or len(set(good[4::5])) < 2:
+    held = known["held"].to_numpy(bool)
+    if len(set(good[~held])) < 2 or len(set(good[held])) < 2:
         half = F.lit(0.5)
         return features.select("doc_id", half.alias("score"), half.alias("text_score"), half.alias("metadata_score"))
     stack = lambda frame, name, width: np.array(frame[name].tolist(), float).reshape(-1, width)
@@ -146,7 +149,7 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: list[Column],
         scales.append((mean, spread))
         known_views.append((own - mean) / spread)
         pools.append((stack(pool, f"view{k}", len(view)) - mean) / spread)
-    weights, trust = co_train(known_views, good, pools)
+    weights, trust = co_train(known_views, good, pools, held)
 
     logits = []
     for k, (own, (mean, spread)) in enumerate(zip(weights, scales)):

@@ -14,8 +14,8 @@ from depotlens.llm.tables import arrow_rows, save, tidy
 # Vectors that pivots are drawn from fix the cells, not what is found.
 PIVOTS = 64
 BLOCK = 1024
-# Products of larger components would not fit 64 bits.
-LARGEST = 1 << 20
+# Scores that don't fit 64 bits become the largest or smallest number that does.
+LOWEST, HIGHEST = np.iinfo(np.int64).min, np.iinfo(np.int64).max
 PACKED = "cell int, ids binary, vectors binary, radius double, least binary"
 
 
@@ -34,9 +34,20 @@ def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
 
 def _scores(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact inner products of whole numbers."""
-    if np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1] < 2**53:
+    most = np.abs(a).max(initial=0) * np.abs(b).max(initial=0) * a.shape[1]
+    if most < 2**53:
         return (a @ b.T).astype(np.int64)
-    return a.astype(np.int64) @ b.astype(np.int64).T
+    if most < 2**62:
+        return a.astype(np.int64) @ b.astype(np.int64).T
+    # Whole numbers of any size, for the few vectors with such components.
+    small_a, small_b = (np.abs(x).max(1, initial=0) * np.sqrt(x.shape[1]) < 2**30 for x in (a, b))
+    out = np.empty((len(a), len(b)), np.int64)
+    out[np.ix_(small_a, small_b)] = a[small_a].astype(np.int64) @ b[small_b].astype(np.int64).T
+    whole = lambda x: np.array([[int(value) for value in row] for row in x.tolist()], object).reshape(x.shape)
+    for rows, columns in ((~small_a, np.ones(len(b), bool)), (small_a, ~small_b)):
+        if rows.any() and columns.any():
+            out[np.ix_(rows, columns)] = np.clip(whole(a[rows]) @ whole(b[columns]).T, LOWEST, HIGHEST).astype(np.int64)
+    return out
 
 
 def _nearest(vectors: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -93,13 +104,13 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "
     better vector, and only to those the query is copied. Hot cells consist of
     many blocks, which are searched apart.
 
-    Vectors that are null, or have components that are null, not finite or
-    beyond a million, take no part; shorter ones are filled up with zeros. The
-    smaller id wins a tie. A row never matches its own id. Other columns are
+    Vectors that are null, or have components that are null or not finite,
+    take no part; shorter ones are filled up with zeros. The smaller id wins a tie.
+    Scores beyond 64 bits count as the nearest number that fits. A row never matches its own id. Other columns are
     ignored. Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
     """
     usable = F.col("vector").isNotNull() & F.forall(
-        "vector", lambda x: F.coalesce(F.abs(x.cast("double")) < LARGEST, F.lit(False)))
+        "vector", lambda x: F.coalesce(F.abs(x.cast("double")) < float("inf"), F.lit(False)))
     rows = vectors.select(vectors[id].cast("long").alias("id"), vectors[vector].alias("vector"),
                           F.coalesce(is_query, F.lit(False)).alias("is_query")).filter(usable & F.col("id").isNotNull())
     width = max(1, rows.agg(F.max(F.size("vector"))).first()[0] or 0)
@@ -113,7 +124,7 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "
             if len(batch):
                 matrix = _matrix(batch.column(1), width)
                 cells, radius = _nearest(matrix, pivots)
-                least = np.full(len(cells), np.iinfo(np.int64).min)
+                least = np.full(len(cells), LOWEST)
                 yield _pack(cells, batch.column(0).to_numpy(), matrix, radius, least)
 
     def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -123,7 +134,9 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "
                 matrix, least = _matrix(batch.column(1), width), batch.column(2).to_numpy()
                 home, distance = _nearest(matrix, pivots)
                 norms = np.linalg.norm(matrix, axis=1)[:, None]
-                bounds = (matrix @ pivots.T + norms * radii) * (1 + 1e-9 * np.sign(matrix @ pivots.T)) + 1
+                # A margin for rounding, in proportion to what was added up.
+                middle, reach = matrix @ pivots.T, norms * np.maximum(radii, 0)
+                bounds = middle + reach + 1e-9 * (norms * np.linalg.norm(pivots, axis=1) + reach) + 1
                 query, cell = np.nonzero((bounds >= least[:, None]) & (np.arange(len(pivots)) != home[:, None]) & (radii >= 0))
                 if len(query):
                     yield _pack(cell, batch.column(0).to_numpy()[query], matrix[query], distance[query], least[query])
@@ -139,7 +152,7 @@ def search_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id: str = "
         near = save(_best(_match(queries, cells, width, k), k), "near-matches")
     limits = near.filter(F.col("rank") == k).select(F.col("query_id").alias("id"), F.col("score").alias("least"))
     waiting = rows.filter("is_query").join(limits, "id", "left").select(
-        "id", "vector", F.coalesce("least", F.lit(np.iinfo(np.int64).min)).alias("least"))
+        "id", "vector", F.coalesce("least", F.lit(int(LOWEST))).alias("least"))
     with arrow_rows(spark, BLOCK):
         queries = save(waiting.mapInArrow(spread, PACKED), "far-queries")
     with arrow_rows(spark, 8):

@@ -32,13 +32,21 @@ def test_confident_labels_help_the_other_view():
     pools = [view(truth, 9, 1), view(truth, 0.5, 15)]
     held = np.arange(len(labels)) % 5 == 4
     alone = co_training.fit_logistic(weak[~held], labels[~held])
-    (_, taught), _ = co_training.co_train([clear, weak], labels, pools)
+    (_, taught), _ = co_training.co_train([clear, weak], labels, pools, held)
     test_labels = chance.integers(0, 2, 2000).astype(float)
     test = view(test_labels, 0.5, 15)
     right = lambda weights: np.mean((co_training._logits(test, weights) > 0) == test_labels)
     assert right(taught) > right(alone) + 0.02
 
 
+def test_few_labels_of_one_kind_are_enough(spark):
+    """Of 200 made-up documents 8 are bad and shout."""
+    rows = [(k, text if k % 25 else text.upper(), k % 25 > 0) for k in range(200) for text in [" ".join(prose(k, 40))]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, good boolean")
+    found = {r.doc_id: r.score for r in co_training.score_quality(docs, docs.select("doc_id", "good"), []).collect()}
+    assert max(found[k] for k in range(0, 200, 25)) < min(score for k, score in found.items() if k % 25)
+
+
 def test_odd_documents(spark):
     docs = odd_frame(spark)
     labels = docs.selectExpr("doc_id", "doc_id % 2 = 0 as good")

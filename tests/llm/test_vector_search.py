@@ -34,6 +34,15 @@ def test_matches_all_pairs(spark):
     assert search(df) == expected(as_floats, 5, 3)
 
 
+def test_large_components_take_part(spark):
+    """One vector has the best match by far, and scores that need more than 64 bits tie."""
+    rows = [(k, [float(k), 1.0, -2.0], 0, "") for k in range(40)] + [(50, [2_000_000.0, 0.0, 1.0], 0, "")]
+    assert search(spark.createDataFrame(rows, SCHEMA)) == expected(rows, 5, 3)
+    rows += [(60, [1e30, 0.0, 0.0], 0, ""), (61, [-3e20, 1.0, 0.0], 0, ""), (63, [2e25, 0.0, 0.0], 0, "")]
+    found = {(q, rank): (i, score) for q, rank, i, score in search(spark.createDataFrame(rows, SCHEMA))}
+    assert found[3, 1] == (60, 2**63 - 1) and found[60, 1] == (1, 2**63 - 1) and found[0, 1][1] == 327_680
+
+
 def test_fewer_vectors_than_asked_for(spark):
     rows = [(k, [float(k), 1.0], 0, "") for k in range(3)]
     assert search(spark.createDataFrame(rows, SCHEMA)) == expected(rows, 5, 3)
