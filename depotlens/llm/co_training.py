@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.tables import save, tidy
 
-# At most about so many labelled and unlabelled documents fit the classifiers;
-# all documents are scored.
+# At most about so many labelled documents fit the classifiers. Those that they
+# label for each other are chosen from all documents, and all are scored.
 SAMPLE = 20_000
 ROUNDS = 5
 # A classifier passes on labels it is this sure of, so many per round and class.
@@ -69,33 +71,41 @@ def _logits(features: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return weights[0] + features @ weights[1:]
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, pools: list[np.ndarray], held: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
+def co_train(views: list[np.ndarray], labels: np.ndarray, held: np.ndarray,
+             surest: Callable[[int, np.ndarray, float, int], dict[int, np.ndarray]]) -> tuple[list[np.ndarray], np.ndarray]:
     """Weights of both views' classifiers, and of their calibrated sum.
 
-    In each round a classifier labels the pool's documents that it is surest
-    of, for the other to learn from. A fifth of the labelled documents is only
-    used to calibrate how far each view can be trusted.
+    In each round a classifier labels the unlabelled documents that it is
+    surest of, for the other to learn from. ``surest`` finds them: given a view,
+    its weights, a label and a number, it returns the ids of so many documents,
+    the surest first, and their features in the other view. ``held`` marks
+    labelled documents that are only used to calibrate how far each view can be trusted.
     """
-    held = np.arange(len(labels)) % 5 == 4
-    known = [np.full(len(pools[0]), np.nan) for _ in views]
+    taught: list[dict[int, tuple[float, np.ndarray]]] = [{}, {}]
     for turn in range(ROUNDS + 1):
         weights = []
-        for view, pool, given in zip(views, pools, known):
-            taught = ~np.isnan(given)
-            weights.append(fit_logistic(np.concatenate([view[~held], pool[taught]]),
-                                        np.concatenate([labels[~held], given[taught]])))
+        for view, given in zip(views, taught):
+            weights.append(fit_logistic(np.concatenate([view[~held], *(x[None] for _, x in given.values())]),
+                                        np.concatenate([labels[~held], [label for label, _ in given.values()]])))
         if turn == ROUNDS:
             break
         for teacher in (0, 1):
-            chance = 1 / (1 + np.exp(-np.clip(_logits(pools[teacher], weights[teacher]), -30, 30)))
-            other = known[1 - teacher]
-            for label, sure in ((1.0, chance), (0.0, 1 - chance)):
-                new = np.flatnonzero((sure >= CONFIDENT) & np.isnan(other))
-                other[new[np.argsort(-sure[new], kind="stable")[:PASSED_ON]]] = label
+            other = taught[1 - teacher]
+            for label in (1.0, 0.0):
+                found = surest(teacher, weights[teacher], label, PASSED_ON + len(other))
+                new = [(key, (label, features)) for key, features in found.items() if key not in other]
+                other.update(new[:PASSED_ON])
     both = np.column_stack([_logits(view[held], w) for view, w in zip(views, weights)])
     return weights, fit_logistic(both, labels[held])
 
 
+def _logit(view: int, weights: np.ndarray, mean: np.ndarray, spread: np.ndarray) -> Column:
+    """A classifier's verdict on the features in column ``view0`` or ``view1``."""
+    slopes = weights[1:] / spread
+    terms = F.zip_with(f"view{view}", F.array(*[F.lit(float(slope)) for slope in slopes]), lambda x, slope: x * slope)
+    return F.aggregate(terms, F.lit(float(weights[0] - slopes @ mean)), lambda total, x: total + x)
+
+
 def _sample(df: DataFrame, rows: int) -> DataFrame:
     """About ``rows`` rows, chosen by a hash of their id."""
     part = min(1.0, rows / max(1, df.count()))
@@ -135,27 +145,29 @@ def score_quality(docs: DataFrame, labels: DataFrame, categories: list[Column],
     features = save(rows.select("doc_id", *lists), "quality-features")
 
     known = features.join(labels, "doc_id").orderBy(F.xxhash64("doc_id")).select("view0", "view1", "good", "held").toPandas()
-    pool = _sample(features.join(labels, "doc_id", "left_anti"), SAMPLE).select("view0", "view1").toPandas()
     good = known["good"].to_numpy(float)
     held = known["held"].to_numpy(bool)
     if len(set(good[~held])) < 2 or len(set(good[held])) < 2:
         half = F.lit(0.5)
         return features.select("doc_id", half.alias("score"), half.alias("text_score"), half.alias("metadata_score"))
     stack = lambda frame, name, width: np.array(frame[name].tolist(), float).reshape(-1, width)
-    known_views, pools, scales = [], [], []
+    known_views, scales = [], []
     for k, view in enumerate(views):
         own = stack(known, f"view{k}", len(view))
         mean, spread = own.mean(0), own.std(0) + 1e-9
         scales.append((mean, spread))
         known_views.append((own - mean) / spread)
-        pools.append((stack(pool, f"view{k}", len(view)) - mean) / spread)
-    weights, trust = co_train(known_views, good, pools, held)
-
-    logits = []
-    for k, (own, (mean, spread)) in enumerate(zip(weights, scales)):
-        slopes = own[1:] / spread
-        terms = F.zip_with(f"view{k}", F.array(*[F.lit(float(s)) for s in slopes]), lambda x, s: x * s)
-        logits.append(F.aggregate(terms, F.lit(float(own[0] - slopes @ mean)), lambda total, x: total + x))
+    unlabelled = save(features.filter("doc_id is not null").join(F.broadcast(labels), "doc_id", "left_anti"), "unlabelled-features")
+
+    def surest(teacher: int, weights: np.ndarray, label: float, number: int) -> dict[int, np.ndarray]:
+        sure = _logit(teacher, weights, *scales[teacher]) * (1 if label else -1)
+        best = unlabelled.select("doc_id", F.col(f"view{1 - teacher}").alias("other"), sure.alias("sure")).filter(
+            F.col("sure") >= float(np.log(CONFIDENT / (1 - CONFIDENT)))).orderBy(F.desc("sure"), "doc_id").limit(number)
+        mean, spread = scales[1 - teacher]
+        return {row.doc_id: (np.array(row.other) - mean) / spread for row in best.collect()}
+
+    weights, trust = co_train(known_views, good, held, surest)
+    logits = [_logit(k, own, *scale) for k, (own, scale) in enumerate(zip(weights, scales))]
     chance = lambda logit: 1 / (1 + F.exp(-F.least(F.greatest(logit, F.lit(-30.0)), F.lit(30.0))))
     return features.select("doc_id", chance(trust[0] + trust[1] * logits[0] + trust[2] * logits[1]).alias("score"),
                            chance(logits[0]).alias("text_score"), chance(logits[1]).alias("metadata_score"))

@@ -32,7 +32,13 @@ def test_confident_labels_help_the_other_view():
     pools = [view(truth, 9, 1), view(truth, 0.5, 15)]
     held = np.arange(len(labels)) % 5 == 4
     alone = co_training.fit_logistic(weak[~held], labels[~held])
-    (_, taught), _ = co_training.co_train([clear, weak], labels, pools, held)
+
+    def surest(teacher, weights, label, number):
+        sure = co_training._logits(pools[teacher], weights) * (1 if label else -1)
+        best = [k for k in np.argsort(-sure, kind="stable")[:number] if sure[k] > 3.5]
+        return {k: pools[1 - teacher][k] for k in best}
+
+    (_, taught), _ = co_training.co_train([clear, weak], labels, held, surest)
     test_labels = chance.integers(0, 2, 2000).astype(float)
     test = view(test_labels, 0.5, 15)
     right = lambda weights: np.mean((co_training._logits(test, weights) > 0) == test_labels)
