@@ -80,8 +80,10 @@ def _first_tokens(rows: DataFrame, leaf: str) -> DataFrame:
         sums = rows.groupBy(leaf, "part").agg(F.sum("tokens").alias("sum"), F.first("rest").alias("limit"))
         running = F.sum("sum").over(Window.partitionBy(leaf).orderBy("part"))
         sums = sums.withColumn("end", running)
-        cuts = sums.filter(F.col("end") > F.col("limit")).groupBy(F.col(leaf).alias("cut_leaf")).agg(
-            F.min("part").alias("cut"), F.min_by(F.col("end") - F.col("sum"), "part").alias("spent"))
+        # A row per leaf: read from a file, its size is known, so it is broadcast
+        # while small and the rows of a large leaf stay where they are.
+        cuts = save(sums.filter(F.col("end") > F.col("limit")).groupBy(F.col(leaf).alias("cut_leaf")).agg(
+            F.min("part").alias("cut"), F.min_by(F.col("end") - F.col("sum"), "part").alias("spent")), "mixing-cuts")
         rows = rows.join(cuts, rows[leaf] == cuts["cut_leaf"], "left").drop("cut_leaf")
         chosen.append(rows.filter("cut is null or part < cut").drop("part", "cut", "spent"))
         rows = rows.filter("part = cut").withColumn("rest", F.col("rest") - F.col("spent")).drop("part", "cut", "spent")
