@@ -15,6 +15,8 @@ DIMENSIONS = 1024
 # Letters are told apart by their code point modulo this prime; 0 is any gap.
 ALPHABET = 1021
 REMEMBERED = 40_000
+# With fewer trigrams than this, a text may be less similar to its own language.
+ENOUGH_TRIGRAMS = 100
 
 
 @lru_cache(maxsize=1)
@@ -110,7 +112,19 @@ class _Comparison:
         self.matrix = np.array([v / np.linalg.norm(v) for v in prototypes.values()], np.float32).reshape(-1, DIMENSIONS)
 
     def closest(self, text: str | None) -> tuple[str, float]:
-        bundle = _vectors().bundle(_trigrams(text or ""))
+        return self._closest(_trigrams(text or ""))
+
+    def is_known(self, text: str | None, least: float) -> bool:
+        """Whether a text is similar enough to a language, for its length."""
+        trigrams = _trigrams(text or "")
+        name, score = self._closest(trigrams)
+        # The similarity of a text to its language grows with the root of its
+        # length; that of a word or two says too little to reject it.
+        part = len(trigrams) / ENOUGH_TRIGRAMS
+        return name != UNKNOWN and (part < 0.1 or score >= least * min(1.0, part ** 0.5))
+
+    def _closest(self, trigrams: np.ndarray) -> tuple[str, float]:
+        bundle = _vectors().bundle(trigrams)
         norm = float(np.linalg.norm(bundle))
         if not norm or not self.names:
             return UNKNOWN, 0.0
@@ -125,7 +139,8 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id: s
 
     Returns ``doc_id``, ``lang_pred`` and ``score``, the cosine, from 0 to 1.
     Texts that are missing or have no letter get ``und`` and 0, as do all if
-    there are no prototypes. Other columns are ignored, repeated rows kept.
+    there are no prototypes. Of equally close languages the first by name is
+    taken. Other columns are ignored, repeated rows kept, and long texts read whole.
     """
     comparison = _Comparison(prototypes)
 
@@ -141,15 +156,16 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id: s
 
 
 def keep_known(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float, text: str = "text") -> DataFrame:
-    """The documents, with all columns, at least ``least`` similar to a prototype.
+    """The documents, with all columns, that are similar enough to a prototype.
 
-    Each row is judged by itself; texts that are missing or have no letter go.
+    Texts of a hundred letters and more need a similarity of ``least``, shorter
+    ones less, and those of a word or two only need letters. Each row is judged
+    by itself; texts that are missing or have no letter go.
     """
     comparison, place = _Comparison(prototypes), docs.columns.index(text)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [comparison.closest(value.as_py()) for value in batch.column(place)]
-            yield batch.filter(pa.array([name != UNKNOWN and score >= least for name, score in found], pa.bool_()))
+            yield batch.filter(pa.array([comparison.is_known(value.as_py(), least) for value in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

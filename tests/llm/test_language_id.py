@@ -35,3 +35,10 @@ def test_odd_documents(spark):
 def test_empty_table_and_nothing_learned(spark):
     assert language_id.learn_languages(empty_frame(spark)) == {}
     assert {r.lang_pred for r in language_id.identify_languages(odd_frame(spark), {}).collect()} == {"und"}
+
+
+def test_only_long_texts_in_no_known_language_are_rejected(spark):
+    prototypes = language_id.learn_languages(spark.createDataFrame(texts(1, 150), "doc_id long, text string, lang string"))
+    rows = [(0, "Avec."), (1, "zz"), (2, "the und"), (3, "жук дом лес " * 40), (4, "the ingand outhe " * 40), (5, "12 !"), (6, None)]
+    kept = language_id.keep_known(spark.createDataFrame(rows, "doc_id long, text string"), prototypes, 0.1)
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 4]
