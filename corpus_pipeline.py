@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from depotlens.llm import exact_dedup, language_id, mixing, near_duplicates, packing, queries
 from depotlens.llm.tables import read_documents, save
 
-# Texts less similar than this to every learned language are in none of them.
+# Texts less similar than this to every learned language are in none of them;
+# short ones need less.
 LEAST_SIMILARITY = 0.1
 # The part of all tokens that the mixture may use.
 MIXTURE_SHARE = 0.8
