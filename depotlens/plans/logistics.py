@@ -110,6 +110,29 @@ def customer_visit_frequency(tables: dict[str, DataFrame], as_of: str = AS_OF) -
         F.date_diff(F.lit(as_of).cast("date"), F.max("sale_date")).alias("days_since_last"))
 
 
+def customer_cylinder_balance(tables: dict[str, DataFrame]) -> DataFrame:
+    """Per customer and cylinder size: sold, returned, the balance of the two, and when it was lowest.
+
+    A refill takes an empty cylinder back. The running balance is taken within
+    each day, then over the days, so that no task orders all sales of a
+    customer. It may fall below 0: then more came back than had been sold.
+    """
+    sizes = F.array(*[F.struct(F.lit(size).alias("size"), F.col(f"refill_{size.lower()}").cast("long").alias("refill"),
+                               F.col(f"outright_{size.lower()}").cast("long").alias("gain")) for size in ("6KG", "13KG", "50KG")])
+    sales = sales_once(tables).select("customer_id", "sale_date", "trans_time", "sale_id", F.inline(sizes))
+    keys = ["customer_id", "size"]
+    so_far = Window.partitionBy(*keys, "sale_date").orderBy("trans_time", "sale_id").rowsBetween(Window.unboundedPreceding, 0)
+    days = sales.withColumn("level", F.sum("gain").over(so_far)).groupBy(*keys, "sale_date").agg(
+        F.sum("refill").alias("refill"), F.sum("gain").alias("gain"), F.min(F.struct("level", "trans_time")).alias("low"))
+    earlier = Window.partitionBy(*keys).orderBy("sale_date").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("gain").over(earlier), F.lit(0))
+    days = days.withColumn("low", F.struct((before + F.col("low.level")).alias("level"), F.col("low.trans_time").alias("at")))
+    return days.groupBy(*keys).agg(
+        F.sum(F.col("refill") + F.col("gain")).alias("sold"), F.sum("refill").alias("returned"), F.sum("gain").alias("balance"),
+        F.min("low").alias("low")).select(*keys, "sold", "returned", "balance", F.col("low.level").alias("lowest_balance"),
+                                          F.col("low.at").alias("lowest_at"))
+
+
 def terminal_forecast(days: DataFrame, start: str = PERIOD_START, cutoff: str = FORECAST_CUTOFF, ahead: int = FORECAST_DAYS) -> DataFrame:
     """Forecast units per terminal and date for the days after ``cutoff``, beside what was sold.
 
@@ -168,5 +191,9 @@ def customer_visit_frequency_from_tables(spark, tables_dir):
     return customer_visit_frequency(load_sales_tables(spark, tables_dir))
 
 
+def customer_cylinder_balance_from_tables(spark, tables_dir):
+    return customer_cylinder_balance(load_sales_tables(spark, tables_dir))
+
+
 def terminal_forecast_from_tables(spark, tables_dir):
     return terminal_forecast(terminal_day(sales_fact(load_sales_tables(spark, tables_dir))))

@@ -89,3 +89,25 @@ def test_forecast_uses_the_past_only_and_beats_the_baseline(spark):
     later = by_key(logistics.terminal_forecast(days(spark, changed)), "terminal_name", "sale_date")
     assert {k: r.forecast for k, r in later.items()} == {k: r.forecast for k, r in found.items()}
     assert all(r.actual == 999 for r in later.values())
+
+
+def test_cylinder_balance_falls_when_more_comes_back_than_is_sold(spark):
+    found = by_key(logistics.customer_cylinder_balance(sales_tables(spark)), "customer_id", "size")
+    assert len(found) == 6
+    first, second = dt.datetime(2021, 1, 4, 8), dt.datetime(2021, 1, 4, 9)
+    assert tuple(found[1, "6KG"])[2:] == (6, 5, 1, 0, second)
+    assert tuple(found[1, "13KG"])[2:] == (1, 0, 1, 1, first)
+    assert tuple(found[1, "50KG"])[2:] == (0, 0, 0, 0, first)
+    assert tuple(found[2, "13KG"])[2:] == (5, 0, 5, 0, dt.datetime(2021, 1, 4, 14))
+
+
+def test_cylinder_balance_matches_a_plain_running_sum(spark):
+    """Made-up sales of one day and the next, some returning more than they sell."""
+    amounts = [(2, 1), (1, 4), (1, 1), (5, 2), (1, 9), (3, 0)]
+    times = [dt.datetime(2021, 2, 1 + k // 3, 8 + k) for k in range(6)]
+    tables = {**replaced(spark, "sale_order", [(k, 1, 1, time, None, time) for k, time in enumerate(times)]),
+              "sale_detail": spark.createDataFrame([(k, 60, sold, None) for k, (sold, _) in enumerate(amounts)], schemas.TABLES["sale_detail"]),
+              "sale_refill_exchange": spark.createDataFrame([(k, 60, back) for k, (_, back) in enumerate(amounts)], schemas.TABLES["sale_refill_exchange"])}
+    levels = [sum(sold - back for sold, back in amounts[: k + 1]) for k in range(6)]
+    row = by_key(logistics.customer_cylinder_balance(tables), "customer_id", "size")[1, "6KG"]
+    assert tuple(row)[2:] == (13, 17, levels[-1], min(levels), times[levels.index(min(levels))])
