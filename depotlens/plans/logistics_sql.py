@@ -89,3 +89,16 @@ LEFT JOIN day ON day.sale_date = d AND day.terminal_name IS NOT DISTINCT FROM t.
 DASHBOARD_EXPORT = f"""
 SELECT concat('CU', customer_id) AS customer_code, route_name AS sales_area, vreg_no, units::BIGINT AS total_sales,
   refill_6kg, refill_13kg, refill_50kg, outright_6kg, outright_13kg, outright_50kg FROM ({_SALES})"""
+
+_GAINS = " UNION ALL ".join(
+    f"SELECT customer_id, '{size}' AS size, trans_time, sale_id, refill_{size.lower()} AS refill, outright_{size.lower()} AS gain FROM sale"
+    for size in ("6KG", "13KG", "50KG"))
+CUSTOMER_CYLINDER_BALANCE = f"""
+WITH sale AS ({_SALES}), level AS (
+  SELECT *, sum(gain) OVER (PARTITION BY customer_id, size ORDER BY trans_time, sale_id)::BIGINT AS level FROM ({_GAINS})
+), lowest AS (
+  SELECT *, min(level) OVER (PARTITION BY customer_id, size) AS lowest_balance FROM level
+)
+SELECT customer_id, size, sum(refill + gain)::BIGINT AS sold, sum(refill)::BIGINT AS returned, sum(gain)::BIGINT AS balance,
+  min(lowest_balance) AS lowest_balance, min(trans_time) FILTER (WHERE level = lowest_balance) AS lowest_at
+FROM lowest GROUP BY customer_id, size"""
