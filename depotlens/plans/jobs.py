@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotlens.operators.relational import sort_rows
-from depotlens.plans import dashboard, logistics, sales, sensors
+from depotlens.plans import dashboard, delivery, logistics, sales, sensors
 from depotlens.session import checkpoint_root
 from depotlens.sources.csv import find_logger_headers, read_csv, read_logger_folders, read_named_csv, write_csv
 from depotlens.sources.publish import html_digest, write_datasets, write_report_bundle
@@ -298,6 +298,29 @@ def logger_files_import(spark: SparkSession, logger_root: str, out_root: str | N
     return headers.select(*folders).distinct().join(loaded, list(folders), "left").fillna(0, ["readings"])
 
 
+def _write_and_read(df: DataFrame, path: str) -> DataFrame:
+    """Replace the table at ``path`` and read it back, so that later steps start from it."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def probe_glitches_table(spark: SparkSession, tables_dir: str, out_root: str | None = None) -> DataFrame:
+    """Write the readings without their false values as ``sensor_readings``; return the false ones, written beside it."""
+    root = (out_root or _default_root(spark, "probe_glitches", tables_dir)).rstrip("/")
+    readings = load_table(spark, tables_dir, "sensor_reading")
+    glitches = _write_and_read(sensors.probe_glitches(readings), f"{root}/probe_glitches")
+    sensors.without_glitches(readings, glitches).write.mode("overwrite").parquet(f"{root}/sensor_readings")
+    return glitches
+
+
+def delivery_plan(spark: SparkSession, tables_dir: str, out_root: str | None = None, as_of: str = sales.AS_OF) -> DataFrame:
+    """Plan trips to all customers who are due on ``as_of``; these are written first, as planning reads them twice."""
+    root = (out_root or _default_root(spark, "delivery_plan", tables_dir, as_of)).rstrip("/")
+    tables = load_sales_tables(spark, tables_dir)
+    due = delivery.due_customers(logistics.customer_visit_frequency(tables, as_of), tables["outlet"], tables["terminal"])
+    return delivery.plan_trips(_write_and_read(due, f"{root}/due_customers"))
+
+
 def _daily_means_table(spark: SparkSession, tables_dir: str, job: str) -> DataFrame:
     """Daily means written once, for reports that read them several times."""
     daily = sensors.daily_means(load_table(spark, tables_dir, "sensor_reading"))

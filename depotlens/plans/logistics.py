@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date as date_type
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import row_total
@@ -24,6 +24,10 @@ FORECAST_DAYS = 28
 # level each weekday's own mean is mixed with.
 LEVEL_DAYS = (28, 56, 153)
 WEEKDAY_PRIOR = 50
+# Customers are alike if they bought on about as many days of so many past ones.
+# Each group's share of returning customers is mixed with as many average ones.
+RETURN_HISTORY_DAYS = 125
+RETURN_PRIOR = 20
 
 
 def sales_once(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str = PERIOD_END) -> DataFrame:
@@ -53,24 +57,37 @@ def trip_distance(tables: dict[str, DataFrame]) -> DataFrame:
     return trips.withColumn("units_per_km", F.try_divide("total_sales", "distance_km"))
 
 
+def terminal_places(terminal: DataFrame) -> DataFrame:
+    """Each terminal's ``lat`` and ``lon``, both missing where its place is not known."""
+    place = known_place(F.col("latitude"), F.col("longitude"))
+    return terminal.select("terminal_id", F.when(place, F.col("latitude")).alias("lat"), F.when(place, F.col("longitude")).alias("lon"))
+
+
+def with_nearest_terminal(df: DataFrame, places: DataFrame, lat: Column, lon: Column) -> DataFrame:
+    """Add ``nearest``: distance, id and place of the terminal nearest to ``lat`` and ``lon``, the lowest id on a tie.
+
+    The terminals, a short fixed list, are compared within each row. ``nearest``
+    is missing where a coordinate is.
+    """
+    listed = places.filter("lat is not null").agg(F.collect_list(F.struct("lat", "lon", "terminal_id"))).scalar()
+    nearest = F.array_min(F.transform("terminals", lambda t: F.struct(
+        distance_km(lat, lon, t["lat"], t["lon"]).alias("km"), t["terminal_id"].alias("id"), t["lat"].alias("lat"), t["lon"].alias("lon"))))
+    return df.withColumn("terminals", listed).withColumn("nearest", F.when(lat.isNotNull() & lon.isNotNull(), nearest)).drop("terminals")
+
+
 def terminal_catchment(tables: dict[str, DataFrame]) -> DataFrame:
     """Per customer and terminal that supplied them: visits, units and distance, and the nearest terminal of all.
 
-    The terminals, a short fixed list, are compared within each row. Places that
-    are not known have no distance, and such a terminal is never the nearest.
+    Places that are not known have no distance, and such a terminal is never the nearest.
     """
-    place = known_place(F.col("latitude"), F.col("longitude"))
-    terminals = tables["terminal"].select("terminal_id", F.when(place, F.col("latitude")).alias("lat"),
-                                          F.when(place, F.col("longitude")).alias("lon"))
-    listed = terminals.filter("lat is not null").agg(F.collect_list(F.struct("lat", "lon", "terminal_id"))).scalar()
+    terminals = terminal_places(tables["terminal"])
     loads = loading_terminals(tables["stock_movement"], tables["terminal"]).select("trip_id", "terminal_id", "terminal_name").distinct()
     sales = sales_once(tables).select("trip_id", "customer_id", "cust_lat", "cust_lon", "units")
     supplied = sales.join(loads, "trip_id").groupBy("customer_id", "terminal_id", "terminal_name", "cust_lat", "cust_lon").agg(
         F.count("*").alias("visits"), F.sum("units").alias("total_sales"))
     there = known_place(F.col("cust_lat"), F.col("cust_lon"))
     lat, lon = F.when(there, F.col("cust_lat")), F.when(there, F.col("cust_lon"))
-    nearest = F.array_min(F.transform("terminals", lambda t: F.struct(distance_km(lat, lon, t["lat"], t["lon"]).alias("km"), t["terminal_id"].alias("id"))))
-    out = supplied.join(terminals, "terminal_id").withColumn("terminals", listed).withColumn("nearest", F.when(there, nearest))
+    out = with_nearest_terminal(supplied.join(terminals, "terminal_id"), terminals, lat, lon)
     return out.select("customer_id", "terminal_id", "terminal_name", "visits", "total_sales",
                       distance_km(lat, lon, F.col("lat"), F.col("lon")).alias("distance_km"),
                       F.col("nearest.id").alias("nearest_terminal_id"), F.col("nearest.km").alias("nearest_km"))
@@ -133,6 +150,40 @@ def customer_cylinder_balance(tables: dict[str, DataFrame]) -> DataFrame:
                                           F.col("low.at").alias("lowest_at"))
 
 
+def customer_return_forecast(fact: DataFrame, cutoff: str = FORECAST_CUTOFF, ahead: int = FORECAST_DAYS) -> DataFrame:
+    """Each customer's chance of buying within ``ahead`` days after ``cutoff``, and whether they did.
+
+    Customers are grouped by how many days they bought on and by whether that was
+    lately. The chance is the share of each group's customers who came back
+    when the same was asked ``ahead`` days before the cut-off. Small groups are
+    drawn towards ``baseline``, the share of all customers who bought in the last
+    ``ahead`` days. Sales after the cut-off only decide ``bought``.
+    """
+    date, last = F.col("sale_date"), F.lit(cutoff).cast("date")
+    within = lambda until, days: (date <= until) & (date > F.date_sub(until, days))
+    before = F.date_sub(last, ahead)
+
+    def group(until: Column) -> Column:
+        """Half powers of two of the number of days with a sale, and whether one was lately.
+
+        Customers who last bought before the history are taken as those with one day,
+        as at the earlier date there is none before it to learn from.
+        """
+        days = F.greatest(F.count_if(within(until, RETURN_HISTORY_DAYS)), F.lit(1))
+        return F.struct(F.floor(2 * F.log2(days + 1)).alias("days"), (F.count_if(within(until, ahead)) > 0).alias("lately"))
+
+    customers = fact.select("customer_id", "sale_date").distinct().groupBy("customer_id").agg(
+        F.min(date).alias("first"), F.coalesce(F.bool_or((date > last) & (date <= F.date_add(last, ahead))), F.lit(False)).alias("bought"),
+        (F.count_if(within(last, ahead)) > 0).alias("came_back"), group(before).alias("then"), group(last).alias("now"))
+    customers = customers.filter(F.col("first") <= last)
+    baseline = customers.agg(F.avg(F.col("came_back").cast("int"))).scalar()
+    groups = customers.filter(F.col("first") <= before).groupBy(F.col("then").alias("now")).agg(
+        F.count("*").alias("known"), F.count_if("came_back").alias("returned"))
+    rows = customers.join(groups, "now", "left").fillna(0, ["known", "returned"]).withColumn("baseline", baseline)
+    return rows.select("customer_id", "bought", "baseline", (
+        (F.col("returned") + RETURN_PRIOR * F.col("baseline")) / (F.col("known") + RETURN_PRIOR)).alias("chance"))
+
+
 def terminal_forecast(days: DataFrame, start: str = PERIOD_START, cutoff: str = FORECAST_CUTOFF, ahead: int = FORECAST_DAYS) -> DataFrame:
     """Forecast units per terminal and date for the days after ``cutoff``, beside what was sold.
 
@@ -195,5 +246,9 @@ def customer_cylinder_balance_from_tables(spark, tables_dir):
     return customer_cylinder_balance(load_sales_tables(spark, tables_dir))
 
 
+def customer_return_forecast_from_tables(spark, tables_dir):
+    return customer_return_forecast(sales_fact(load_sales_tables(spark, tables_dir)))
+
+
 def terminal_forecast_from_tables(spark, tables_dir):
     return terminal_forecast(terminal_day(sales_fact(load_sales_tables(spark, tables_dir))))

@@ -34,7 +34,8 @@ SELECT trip_id, vreg_no, count(*) AS visits, count_if(cust_lat + cust_lon IS NOT
   sum(units) / nullif(any_value(distance_km), 0) AS units_per_km
 FROM sale LEFT JOIN way USING (trip_id) GROUP BY trip_id, vreg_no"""
 
-TERMINAL_CATCHMENT = f"""
+# How far each customer is from each terminal, and which is nearest.
+_PLACES = f"""
 WITH known AS (
   SELECT terminal_id, latitude AS t_lat, longitude AS t_lon FROM terminal
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude != 0 OR longitude != 0)
@@ -42,8 +43,10 @@ WITH known AS (
   SELECT customer_id, latitude AS c_lat, longitude AS c_lon FROM outlet
   WHERE latitude IS NOT NULL AND longitude IS NOT NULL AND (latitude != 0 OR longitude != 0)
 ), apart AS (SELECT customer_id, terminal_id, {_km("c", "t")} AS km FROM customer_place, known),
-nearest AS (SELECT customer_id, min(km) AS nearest_km, arg_min(terminal_id, (km, terminal_id)) AS nearest_terminal_id FROM apart GROUP BY 1),
-supplied AS (
+nearest AS (SELECT customer_id, min(km) AS nearest_km, arg_min(terminal_id, (km, terminal_id)) AS nearest_terminal_id FROM apart GROUP BY 1)"""
+
+TERMINAL_CATCHMENT = f"""
+{_PLACES}, supplied AS (
   SELECT customer_id, terminal_id, terminal_name, count(*) AS visits, sum(units)::BIGINT AS total_sales
   FROM (SELECT DISTINCT sale_id, customer_id, terminal_id, terminal_name, {_UNITS} AS units FROM ({SALES_FACT_QUERY}))
   WHERE terminal_id IS NOT NULL GROUP BY ALL
@@ -102,3 +105,18 @@ WITH sale AS ({_SALES}), level AS (
 SELECT customer_id, size, sum(refill + gain)::BIGINT AS sold, sum(refill)::BIGINT AS returned, sum(gain)::BIGINT AS balance,
   min(lowest_balance) AS lowest_balance, min(trans_time) FILTER (WHERE level = lowest_balance) AS lowest_at
 FROM lowest GROUP BY customer_id, size"""
+
+# Who is due and from where; trips and their order have no one right value.
+DUE_CUSTOMERS = f"""
+WITH frequency AS ({CUSTOMER_VISIT_FREQUENCY}), place AS ({_PLACES} SELECT * FROM nearest)
+SELECT customer_id, nearest_terminal_id AS terminal_id
+FROM frequency LEFT JOIN place USING (customer_id) WHERE days_since_last >= mean_gap_days"""
+
+# Who came back and the baseline; the chance itself has no one right value.
+CUSTOMER_RETURNS = f"""
+WITH customer AS (
+  SELECT customer_id, count_if(sale_date BETWEEN DATE '2021-06-03' AND DATE '2021-06-30') > 0 AS bought,
+    count_if(sale_date BETWEEN DATE '2021-05-06' AND DATE '2021-06-02') > 0 AS lately
+  FROM ({SALES_FACT_QUERY}) GROUP BY 1 HAVING min(sale_date) <= DATE '2021-06-02'
+)
+SELECT customer_id, bought, avg(lately::INT) OVER () AS baseline FROM customer"""

@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from depotlens.functions.expressions import (
@@ -139,7 +139,7 @@ def outlet_dimension(outlet: DataFrame) -> DataFrame:
 
 def period_orders(sale_order: DataFrame, start: str, end: str) -> DataFrame:
     return in_period(sale_order, "trans_time", start, end).select(
-        "sale_id", "trip_id", "customer_id", "trans_time", "trans_amount")
+        "sale_id", "trip_id", "customer_id", "trans_time", "trans_amount", "received_at")
 
 
 def sales_fact(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str = PERIOD_END,
@@ -152,7 +152,7 @@ def sales_fact(tables: dict[str, DataFrame], start: str = PERIOD_START, end: str
     terminal fields when the trip has none). A trip loaded twice therefore
     repeats its sales, doubling units but not distinct visits; pass
     ``one_terminal_per_trip`` to keep only the lowest terminal id.
-    ``more_columns`` can add ``driver_id``.
+    ``more_columns`` can add ``driver_id`` and ``received_at``.
     """
     orders = period_orders(tables["sale_order"], start, end)
     # Lines of other periods' sales are left out before they are added up.
@@ -483,6 +483,24 @@ def daily_totals(fact: DataFrame) -> DataFrame:
                                          F.count_distinct("sale_id").alias("visits"))
 
 
+def daily_totals_as_known(fact: DataFrame) -> DataFrame:
+    """Each date's totals as they were known on the day itself and on later days, while its sales still arrived.
+
+    ``fact`` also has ``received_at``. ``days_late`` counts days from the sale to
+    its arrival; one that arrives earlier counts as 0. A row holds all sales that
+    had arrived by the end of that day, and their share of the date's final units.
+    """
+    late = F.greatest(F.date_diff(F.col("received_at").cast("date"), "sale_date"), F.lit(0))
+    arrived = fact.groupBy("sale_date", late.alias("days_late")).agg(
+        F.count_distinct("sale_id").alias("visits"), F.sum(row_total(UNIT_COLUMNS)).alias("total_sales"), _sold_outright())
+    of_date = Window.partitionBy("sale_date")
+    known = of_date.orderBy("days_late").rowsBetween(Window.unboundedPreceding, 0)
+    measures = ("visits", "total_sales", "sold_outright")
+    return arrived.select("sale_date", "days_late", *[F.sum(m).over(known).alias(m) for m in measures],
+                          F.sum("total_sales").over(of_date).alias("final")).select(
+        "sale_date", "days_late", *measures, F.try_divide("total_sales", "final").alias("known_share"))
+
+
 def daily_visits_approx(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Per date: approximate distinct visits (HyperLogLog++), mergeable across
     partitions so it needs no exact de-duplication shuffle."""
@@ -696,6 +714,10 @@ def daily_totals_from_tables(spark, tables_dir):
     return daily_totals(_fact(spark, tables_dir))
 
 
+def daily_totals_as_known_from_tables(spark, tables_dir):
+    return daily_totals_as_known(sales_fact(load_sales_tables(spark, tables_dir), more_columns=["received_at"]))
+
+
 def daily_visits_approx_from_tables(spark, tables_dir):
     return daily_visits_approx(_fact(spark, tables_dir))
 

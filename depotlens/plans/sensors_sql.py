@@ -81,3 +81,16 @@ WITH reading AS (
 SELECT site, probe, min(date_time) AS started_at, resumed_at, count(*) AS missed,
   datediff('microsecond', min(date_time), resumed_at) // 1000000 AS seconds
 FROM ended WHERE NOT filled GROUP BY site, probe, resumed_at"""
+
+PROBE_GLITCHES = """
+WITH point AS (
+  SELECT site, probe, date_time, value, count(*) AS readings
+  FROM (SELECT site, date_time, unnest(['temperature1', 'temperature2']) AS probe, unnest([temperature1, temperature2]) AS value
+        FROM sensor_reading WHERE date_time IS NOT NULL)
+  WHERE value IS NOT NULL GROUP BY ALL
+), judged AS (
+  SELECT *, median(value) OVER (
+    PARTITION BY site, probe ORDER BY date_time, value ROWS BETWEEN 5 PRECEDING AND 5 FOLLOWING) AS expected
+  FROM point
+)
+SELECT site, probe, date_time, value, expected, readings FROM judged WHERE abs(value - expected) > 50"""

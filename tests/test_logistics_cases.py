@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from depotlens.functions.places import distance_km, known_place
 from depotlens.plans import logistics
 from depotlens.sources import schemas
+from tests.conftest import tables
 from tests.sales_cases import sales_tables
 
 D, DEGREE = dt.date, math.pi * 6371 / 180
@@ -111,3 +112,32 @@ def test_cylinder_balance_matches_a_plain_running_sum(spark):
     levels = [sum(sold - back for sold, back in amounts[: k + 1]) for k in range(6)]
     row = by_key(logistics.customer_cylinder_balance(tables), "customer_id", "size")[1, "6KG"]
     assert tuple(row)[2:] == (13, 17, levels[-1], min(levels), times[levels.index(min(levels))])
+
+
+def _bought(spark, rows):
+    return spark.createDataFrame([(k, D.fromisoformat(d)) for k, d in rows], "customer_id long, sale_date date")
+
+
+def test_return_chance_rests_on_the_past(spark):
+    # Customers 1 to 60 buy every week; 61 to 120 bought once in January, 200 after the cut-off only.
+    past = [(k, (D(2021, 1, 6) + dt.timedelta(7 * week)).isoformat()) for k in range(1, 61) for week in range(21)]
+    past += [(k, "2021-01-10") for k in range(61, 121)]
+    later = [(k, "2021-06-20") for k in range(1, 61)] + [(200, "2021-06-03"), (61, "2021-07-01")]
+    found = by_key(logistics.customer_return_forecast(_bought(spark, past + later)), "customer_id")
+    assert len(found) == 120 and all(r.baseline == 0.5 and r.bought == (r.customer_id <= 60) for r in found.values())
+    assert found[1,].chance == pytest.approx((60 + 10) / 80) and found[61,].chance == pytest.approx(10 / 80)
+    alone = by_key(logistics.customer_return_forecast(_bought(spark, past)), "customer_id")
+    assert {k: r.chance for k, r in alone.items()} == {k: r.chance for k, r in found.items()}
+
+
+def test_return_chance_without_history_is_the_baseline(spark):
+    found = logistics.customer_return_forecast(_bought(spark, [(1, "2021-06-02"), (1, "2021-06-02")])).collect()
+    assert [tuple(r) for r in found] == [(1, False, 1.0, 1.0)]
+
+
+@pytest.mark.parametrize("name", ["sf0.01", "sf0.1"])
+def test_return_forecast_beats_the_baseline(spark, name):
+    rows = logistics.customer_return_forecast_from_tables(spark, tables(name)).collect()
+    error = lambda column: sum((r[column] - r.bought) ** 2 for r in rows)
+    mean = lambda bought: sum(r.chance for r in rows if r.bought == bought) / sum(r.bought == bought for r in rows)
+    assert error("chance") < error("baseline") and mean(True) > mean(False)

@@ -121,3 +121,11 @@ def test_units_by_size_and_route(spark):
     routes = sales.route_month(fact).orderBy("visits").collect()
     assert [(r.visits, r.served, r.trips, r.refills, r.outright, r.drop_size) for r in routes] == [
         (1, 1, 1, 2, 2, 4), (2, 1, 2, 0, 11, 6)]
+
+
+def test_totals_as_known_grow_with_late_sales(spark):
+    # Of the sales on 4 January, sale 3 arrived five days later; it has 2 units.
+    fact = sales.sales_fact(sales_tables(spark), more_columns=["received_at"])
+    found = sorted(map(tuple, sales.daily_totals_as_known(fact).collect()))
+    day = lambda d: dt.date(2021, 1, d)
+    assert found == [(day(4), 0, 2, 5, 3, 5 / 7), (day(4), 5, 3, 7, 2, 1.0), (day(5), 0, 1, 10, 10, 1.0), (day(6), 0, 1, 1, 1, 1.0)]
