@@ -179,7 +179,8 @@ def customer_return_forecast(fact: DataFrame, cutoff: str = FORECAST_CUTOFF, ahe
     baseline = customers.agg(F.avg(F.col("came_back").cast("int"))).scalar()
     groups = customers.filter(F.col("first") <= before).groupBy(F.col("then").alias("now")).agg(
         F.count("*").alias("known"), F.count_if("came_back").alias("returned"))
-    rows = customers.join(groups, "now", "left").fillna(0, ["known", "returned"]).withColumn("baseline", baseline)
+    # There are at most 28 groups: 14 numbers of days, lately or not.
+    rows = customers.join(F.broadcast(groups), "now", "left").fillna(0, ["known", "returned"]).withColumn("baseline", baseline)
     return rows.select("customer_id", "bought", "baseline", (
         (F.col("returned") + RETURN_PRIOR * F.col("baseline")) / (F.col("known") + RETURN_PRIOR)).alias("chance"))
 
