@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from depotlens.llm.tables import arrow_rows, save, tidy
 from depotlens.llm.words import MULTIPLIER, mix, word_hashes
+from depotlens.operators.relational import union_by_name
 
 # Stands for the end of a text among the hashes of words.
 END = np.uint64(0x5851F42D4C957F2D)
@@ -21,6 +22,8 @@ BLOCK_WORDS = 2_000_000
 RANGE_BITS = 7
 # What each n-gram's count gives up for others; sums are exact in quarters.
 DISCOUNT, UNITS = 0.75, 4
+# Blocks exchange n-grams in so many turns, as each turn's copies take disk space.
+TURNS = 4
 BLOCKS = ("block long, doc_ids array<long>, learn array<boolean>, borders binary, tokens binary, "
           "words array<long>, counts array<int>")
 
@@ -41,7 +44,7 @@ def _number_words(docs: DataFrame) -> DataFrame:
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
         return pa.RecordBatch.from_arrays(
             [pa.array([block]), one(ids), one(pa.array(learn)), pa.array([borders.astype(np.int64).tobytes()]),
-             pa.array([tokens.astype(np.int32).tobytes()]), one(pa.array(words.view(np.int64))), one(pa.array(counts))],
+             pa.array([_pack(tokens)]), one(pa.array(words.view(np.int64))), one(pa.array(counts))],
             ["block", "doc_ids", "learn", "borders", "tokens", "words", "counts"])
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -63,7 +66,7 @@ def _number_words(docs: DataFrame) -> DataFrame:
 
 
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    borders, tokens = np.frombuffer(row["borders"], np.int64), np.frombuffer(row["tokens"], np.int32)
+    borders, tokens = np.frombuffer(row["borders"], np.int64), _unpack(row["tokens"], np.int64)
     return np.array(row["words"], np.int64), tokens, borders, np.array(row["learn"], bool)
 
 
@@ -92,16 +95,18 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
 
 
 def _pack(values: np.ndarray) -> bytes:
-    """64-bit values, the first bytes of all together, which compresses well.
+    """64-bit values, compressed after their number, the first bytes of all together.
 
     Keys ascend, so only the steps between them are kept.
     """
     steps = np.diff(values, prepend=np.uint64(0)) if values.dtype == np.uint64 else values
-    return steps.view(np.uint8).reshape(-1, 8).T.tobytes()
+    planes = np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T)
+    return len(values).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
 
 
 def _unpack(data: bytes, kind: type) -> np.ndarray:
-    values = np.frombuffer(data, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+    planes = pa.decompress(data[8:], 8 * int.from_bytes(data[:8], "little"), "zstd")
+    values = np.frombuffer(planes, np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
     return np.cumsum(values, dtype=kind) if kind is np.uint64 else values
 
 
@@ -141,6 +146,14 @@ def _sum_over_blocks(parts: DataFrame, least: int) -> DataFrame:
     return parts.groupBy("range").applyInArrow(add_up, "to long, keys binary, sums binary, first binary")
 
 
+def _in_turns(blocks: DataFrame, others: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
+              name: str) -> DataFrame:
+    """Apply ``work`` to each block and the rows of ``others`` sent ``to`` it."""
+    mine = lambda block, turn: F.pmod(F.xxhash64(block), F.lit(TURNS)) == turn
+    return union_by_name([save(blocks.filter(mine("block", turn)).groupBy("block").cogroup(
+        others.filter(mine("to", turn)).groupBy("to")).applyInArrow(work, schema), name) for turn in range(TURNS)])
+
+
 def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Keys in ascending order, their sums and marks, from the rows of a block."""
     lists = [_unpack(x.as_py(), np.uint64) for x in rows.column("keys")]
@@ -193,8 +206,12 @@ def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame,
     columns = blocks.select("block", "words", "tokens", "borders", "learn")
     with arrow_rows(blocks.sparkSession, 1):
         arcs = save(_sum_over_blocks(columns.mapInArrow(count, schema), 2), "arcs")
-    held = columns.groupBy("block").cogroup(arcs.groupBy("to")).applyInArrow(add_arcs, schema)
-    return arcs, save(_sum_over_blocks(held, 1), "failure-arcs")
+
+    @tidy
+    def failure_arcs() -> DataFrame:
+        return _sum_over_blocks(_in_turns(columns, arcs, add_arcs, schema, "arcs-left"), 1)
+
+    return arcs, failure_arcs()
 
 
 def _follow_arcs(grams: list[np.ndarray], counts: np.ndarray, chances: np.ndarray, arcs: tuple, held: tuple) -> np.ndarray:
@@ -270,5 +287,5 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
         F.col("block").alias("to"), "place", "n", F.lit("word").alias("kind"))
     for table, kind in ((arcs, "arc"), (held, "failure arc")):
         others = others.unionByName(table.withColumn("kind", F.lit(kind)), allowMissingColumns=True)
-    return blocks.groupBy("block").cogroup(others.groupBy("to")).applyInArrow(
-        score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
+    return _in_turns(blocks, others, score, "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double",
+                     "scores")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -28,10 +28,12 @@ def save(df: DataFrame, name: str) -> DataFrame:
     """Write a step's result to the shared folder and read it back.
 
     Later steps then start from files that every executor can read, so a lost
-    executor costs its running tasks only.
+    executor costs its running tasks only. Nothing reads the step's shuffle files
+    again, so they are removed at once.
     """
     path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(path)
+    with setting(df.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        df.write.parquet(path)
     if (written := _written.get()) is not None:
         written.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
@@ -72,12 +74,19 @@ def in_share(id_column: Column, parts: int, part: int) -> Column:
 
 
 @contextmanager
-def arrow_rows(spark: SparkSession, rows: int) -> Iterator[None]:
-    """Send at most ``rows`` rows at once to Python in jobs run inside."""
-    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(rows))
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the jobs run inside."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
+def arrow_rows(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Send at most ``rows`` rows at once to Python in jobs run inside."""
+    return setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", str(rows))
