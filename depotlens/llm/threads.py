@@ -15,8 +15,8 @@ MARKS = r"(?m)^(?:>[ ]?)++"
 INTRODUCTION = (r"(?imu)^(?!>)[^\n]{0,300}\b(?:wrote|writes|schrieb|schreibt|a écrit|écrivait|escribió|ha scritto)\b[^\n]{0,80}:[ ]*\n"
                 r"(?=[ ]*\n?>)")
 
-# A passage that more messages wrote, such as a disclaimer, does not tell which
-# of them is quoted; other passages do.
+# Of passages that more messages wrote, such as a disclaimer, only one message
+# counts among those that wrote the same ones: the earliest.
 FEW = 8
 
 
@@ -34,19 +34,14 @@ def _passages(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(plain, F.lit(PASSAGE), F.lit(0)), describe)
 
 
-def _join(first: Column, second: Column) -> Column:
-    return F.struct(F.when(first["depth"] == second["depth"], first["depth"]).alias("depth"), F.lit(None).cast("string").alias("words"),
-                    F.xxhash64(first["a"], second["a"]).alias("a"), F.xxhash64(first["b"], second["b"]).alias("b"), F.lit(0).alias("length"))
+def _common_sources(written: DataFrame, common: DataFrame, key: list[str]) -> DataFrame:
+    """For each common passage, the messages that may be quoted where no other passage tells.
 
-
-def _with_pairs(passages: str) -> Column:
-    """Passages and, after them, each two of equal depth in a row.
-
-    Together, two common passages may tell which message is quoted. They have no words of their own.
+    Of messages that wrote the same common passages, none can match more of a
+    quote than another, so the earliest stands for all of them.
     """
-    last = F.greatest(F.size(passages) - 1, F.lit(0))
-    pairs = F.zip_with(F.slice(passages, F.lit(1), last), F.slice(passages, F.lit(2), last), _join)
-    return F.concat(passages, F.filter(pairs, lambda pair: pair["depth"].isNotNull()))
+    wrote = written.join(common, key).groupBy("group", "parent").agg(F.sort_array(F.collect_list(F.struct("a", "b"))).alias("common"))
+    return wrote.groupBy("group", "common").agg(F.min("parent").alias("parent")).select("group", F.inline("common"), "parent")
 
 
 @tidy
@@ -58,9 +53,7 @@ def rebuild_threads(messages: DataFrame, id: str = "message_id", text: str = "te
     looked up by its hash, white space and case aside, among what earlier
     messages wrote themselves (of the same ``within`` value, if it is given).
     A reply follows the message of which it quotes most at the least depth; of
-    equal matches the earliest counts. Passages that few messages wrote, alone or
-    with the next one, show which ones may be quoted, and all passages count for
-    each of these; of those that many wrote, only the earliest writer is added.
+    equal matches the earliest counts, however many messages wrote the same words.
 
     A missing text is a message without words. Missing times sort first, equal
     ones by id. Of rows that repeat an id one counts. Other columns are
@@ -74,14 +67,15 @@ def rebuild_threads(messages: DataFrame, id: str = "message_id", text: str = "te
         F.struct(messages[sent].alias("sent"), messages[id].cast("long").alias("id")).alias("time"),
         _passages(messages[text]).alias("passages")).filter(F.col("id").isNotNull())
     rows = save(rows.groupBy("id").agg(F.min(F.struct("time", "group", "passages")).alias("m")).select("id", "m.*"), "messages")
-    passages = rows.select("id", "group", "time", F.inline(_with_pairs("passages")))
+    passages = rows.select("id", "group", "time", F.inline("passages"))
 
     key = ["group", "a", "b"]
     written = passages.filter("depth = 0").select(*key, F.col("time").alias("parent")).distinct()
     writers = save(written.groupBy(*key).agg(F.count("*").alias("writers"), F.min("parent").alias("parent")), "passages")
     few = writers.filter(F.col("writers").between(2, FEW)).select(*key)
-    sources = writers.filter((F.col("writers") == 1) | (F.col("writers") > FEW)).select(*key, "parent").unionByName(
-        written.join(few, key).select(*key, "parent"))
+    sources = union_by_name([
+        writers.filter("writers = 1").select(*key, "parent"), written.join(few, key).select(*key, "parent"),
+        _common_sources(written, writers.filter(F.col("writers") > FEW).select(*key), key)])
     quoted = passages.filter("depth > 0").select("id", "time", "depth", "length", *key)
     found = quoted.join(sources, key).filter(F.col("parent") < F.col("time"))
     found = found.groupBy("id", "depth").agg(F.collect_set("parent").alias("parents"))
