@@ -246,11 +246,12 @@ def dashboard_export(spark: SparkSession, tables_dir: str, out_root: str | None
 def sensor_readings_merge(spark: SparkSession, logger_root: str, out_path: str | None = None) -> DataFrame:
     """Merge every site's logger files by column name; when ``out_path`` is
     given, write the merged table there (partitioned by site) and return it
-    read back."""
+    read back. Files lie in their site's folder, so each task reads few sites
+    and writes them without moving readings between tasks."""
     merged = read_logger_folders(spark, logger_root)
     if out_path is None:
         return merged
-    merged.hint("rebalance", "site").write.mode("overwrite").partitionBy("site").parquet(out_path)
+    merged.write.mode("overwrite").partitionBy("site").parquet(out_path)
     # Read back with the declared schema so site names stay text, never
     # re-inferred as numbers or dates from the folder names.
     return spark.read.schema(merged.schema).parquet(out_path).select(*merged.columns)
