@@ -23,6 +23,8 @@ PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
 # Ids of texts to compare are sent to all tasks if there are no more than this
 # (16 MB); beyond it, texts are moved to the ids.
 BROADCAST_ROWS = 1_000_000
+# Texts that a task holds at once, with the hashes of all their words.
+TEXTS_AT_ONCE = 300
 
 
 def _pack_counts(counts: np.ndarray) -> bytes:
@@ -47,23 +49,26 @@ def _sum_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          ["block", "counts"])
 
 
+def _count_classes(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+    """How many shingles of a task's texts each class has, in blocks."""
+    counts = np.zeros(1 << COUNT_BITS, np.int32)
+    for batch in batches:
+        values, _ = shingles(*word_hashes(batch.column(0)), width)
+        np.add.at(counts, (values >> np.uint64(64 - COUNT_BITS)).astype(np.int32), 1)
+    for block, part in enumerate(np.split(counts, COUNT_BLOCKS)):
+        yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([_pack_counts(part)])],
+                                         ["block", "counts"])
+
+
 def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
     """How frequent the shingles of each class are in all texts, on a scale of 0 to 255.
 
     A shingle in many texts makes its class stand out. The scale decides in
     which order sets are searched and not what is found.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << COUNT_BITS, np.int64)
-        for batch in batches:
-            values, _ = shingles(*word_hashes(batch.column(0)), width)
-            np.add.at(counts, (values >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
-        for block, part in enumerate(np.split(counts, COUNT_BLOCKS)):
-            yield pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), pa.array([_pack_counts(part)])],
-                                             ["block", "counts"])
-
     schema = "block int, counts binary"
-    blocks = docs.select("text").mapInArrow(count, schema).withColumn("part", F.spark_partition_id() % COUNT_BLOCKS)
+    blocks = docs.select("text").mapInArrow(lambda batches: _count_classes(batches, width), schema)
+    blocks = blocks.withColumn("part", F.spark_partition_id() % COUNT_BLOCKS)
     # Counts of some tasks first, then of all, so that no task reads too many.
     blocks = blocks.repartition("block", "part").select("block", "counts").mapInArrow(_sum_blocks, schema)
     blocks = blocks.repartition("block").mapInArrow(_sum_blocks, schema)
@@ -202,7 +207,7 @@ def group_similar(docs: DataFrame, width: int = 5, percent: int = 80, id: str =
     ``component_id``, the smallest id that links reach.
     """
     docs = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
-    with arrow_rows(docs.sparkSession, 2000):
+    with arrow_rows(docs.sparkSession, TEXTS_AT_ONCE):
         described = _describe_sets(docs, width, percent)
         groups = _link_sets(docs, described, width, percent)
     return _name_groups(described, groups).select("doc_id", F.col("size").alias("n_shingles"), "component_id")

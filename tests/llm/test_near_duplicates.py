@@ -1,5 +1,8 @@
 import random
 import re
+import tracemalloc
+
+import pyarrow as pa
 
 from depotlens.llm import near_duplicates
 from depotlens.llm.components import connected_components
@@ -69,3 +72,14 @@ def test_long_chain_is_one_component(spark):
 
 def test_empty_table(spark):
     assert near_duplicates.group_similar(empty_frame(spark)).count() == 0
+
+
+def test_a_task_counts_shingles_in_little_memory():
+    texts = [" ".join(prose(seed, 200)) for seed in range(20)]
+    batches = [pa.RecordBatch.from_arrays([pa.array(texts)], ["text"])] * 3
+    next(near_duplicates._count_classes(iter(batches), 5))  # tables that are made once
+    tracemalloc.start()
+    blocks = list(near_duplicates._count_classes(iter(batches), 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(blocks) == near_duplicates.COUNT_BLOCKS and peak < 50e6
