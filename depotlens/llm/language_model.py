@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,12 @@ def _number_words(docs: DataFrame) -> DataFrame:
         return save(docs.mapInArrow(number, BLOCKS), "numbered-words")
 
 
+def _only_row(block: pa.RecordBatch | pa.Table) -> dict:
+    """The row of a block. Its lists stay arrays, which take far less memory."""
+    return {name: column[0].values if pa.types.is_list(column.type) else column[0].as_py()
+            for name, column in zip(block.schema.names, block.columns)}
+
+
 def _read(row: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     borders, tokens = np.frombuffer(row["borders"], np.int64), _unpack(row["tokens"], np.int64)
     return np.array(row["words"], np.int64), tokens, borders, np.array(row["learn"], bool)
@@ -76,21 +83,34 @@ def _gram_hashes(words: np.ndarray, tokens: np.ndarray, borders: np.ndarray, ord
     An n-gram lies within one text; where a text has fewer words so far, it is 0.
     """
     single = words.view(np.uint64)[tokens]
-    place = np.arange(len(tokens)) - np.repeat(borders[:-1], np.diff(borders))
     grams = [single]
     for length in range(2, order + 1):
         longer = np.zeros(len(tokens), np.uint64)
         longer[1:] = mix(grams[-1][:-1] * np.uint64(MULTIPLIER) + single[1:] + np.uint64(length))
-        longer[place < length - 1] = 0
+        for place in range(length - 1):
+            at = borders[:-1] + place
+            longer[at[at < borders[1:]]] = 0
         grams.append(longer)
     return grams
 
 
+def _count_grams(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams in ascending order, and how often each occurs in texts to learn from."""
+    keys = np.unique(grams[grams != 0])
+    seen, times = np.unique(grams[learned & (grams != 0)], return_counts=True)
+    counts = np.zeros(len(keys), np.int64)
+    counts[np.searchsorted(keys, seen)] = times
+    return keys, counts
+
+
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value among ascending keys, or -1."""
     if not len(keys):
         return np.full(len(wanted), -1)
-    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    # Searching in ascending order is faster, as neighbours are near each other.
+    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
+    at[order] = np.searchsorted(keys, wanted[order])
+    np.minimum(at, len(keys) - 1, out=at)
     return np.where(keys[at] == wanted, at, -1)
 
 
@@ -173,17 +193,16 @@ def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame,
     The second has, for words with arcs, the counts of all their arcs less the
     discounts, in units of ``1 / UNITS``: what the failure arc doesn't get.
     """
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(length: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                words, tokens, borders, learn = _read(row)
-                grams = np.concatenate([tokens[:0].astype(np.uint64), *_gram_hashes(words, tokens, borders, order)[1:]])
-                learned = np.tile(np.repeat(learn, np.diff(borders)), order - 1)[grams != 0]
-                keys, at = np.unique(grams[grams != 0], return_inverse=True)
-                yield _in_ranges(row["block"], keys, np.bincount(at[learned], minlength=len(keys)).astype(np.int64), bits)
+            row = _only_row(batch)
+            words, tokens, borders, learn = _read(row)
+            # None if single words are all that is asked for.
+            for grams in _gram_hashes(words, tokens, borders, min(length, order))[1:][-1:]:
+                yield _in_ranges(row["block"], *_count_grams(grams, np.repeat(learn, np.diff(borders))), bits)
 
     def add_arcs(block: pa.Table, arcs: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
+        row = _only_row(block)
         grams = _gram_hashes(*_read(row)[:3], order)
         keys, counts, first = _joined(arcs)
         # Any known words of the block may have arcs that only other blocks have seen.
@@ -199,13 +218,15 @@ def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame,
         states = np.unique(np.concatenate(states))
         sums = np.zeros(len(states), np.int64)
         for before, value in values:
-            np.add.at(sums, np.searchsorted(states, before), value)
+            np.add.at(sums, _find(states, before), value)
         return pa.Table.from_batches([_in_ranges(row["block"], states, sums, bits)])
 
     schema = "block long, range long, keys binary, values binary"
     columns = blocks.select("block", "words", "tokens", "borders", "learn")
+    # One length after another, as each takes memory and disk space.
     with arrow_rows(blocks.sparkSession, 1):
-        arcs = save(_sum_over_blocks(columns.mapInArrow(count, schema), 2), "arcs")
+        arcs = union_by_name([save(_sum_over_blocks(columns.mapInArrow(partial(count, length), schema), 2), "arcs")
+                              for length in range(2, max(2, order) + 1)])
 
     @tidy
     def failure_arcs() -> DataFrame:
@@ -265,7 +286,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
     arcs, held = _learn_ngrams(blocks, order, bits)
 
     def score(block: pa.Table, others: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
+        row = _only_row(block)
         words, numbers, borders, _ = _read(row)
         counts = np.array(row["counts"], np.int64)
         part = lambda kind: others.filter(pc.equal(others.column("kind"), kind))
@@ -277,7 +298,7 @@ def score_texts(docs: DataFrame, learn: Column, order: int = 3, id: str = "doc_i
                                _joined(part("arc")), _joined(part("failure arc")))
         scores = np.add.reduceat(np.log10(chances), borders[:-1])
         sizes = np.diff(borders)
-        return pa.table({"doc_id": pa.array(row["doc_ids"], pa.int64()), "n_tokens": sizes,
+        return pa.table({"doc_id": row["doc_ids"], "n_tokens": sizes,
                          "n_known": np.add.reduceat(known.astype(np.int64), borders[:-1]),
                          "train_tokens": np.full(len(sizes), tokens, np.int64),
                          "base_score": np.add.reduceat(base, borders[:-1]), "score": pa.array(scores, pa.float64())})
