@@ -230,7 +230,9 @@ def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame,
 
     @tidy
     def failure_arcs() -> DataFrame:
-        return _sum_over_blocks(_in_turns(columns, arcs, add_arcs, schema, "arcs-left"), 1)
+        left = _in_turns(columns, arcs, add_arcs, schema, "arcs-left")
+        return union_by_name([save(_sum_over_blocks(left.filter(F.col("range") % TURNS == turn), 1), "arcs-left-in-all")
+                              for turn in range(TURNS)])
 
     return arcs, failure_arcs()
 
