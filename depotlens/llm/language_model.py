@@ -39,7 +39,9 @@ def _number_words(docs: DataFrame) -> DataFrame:
         ids = pa.concat_arrays([part[0] for part in parts])
         learn = np.concatenate([part[1] for part in parts])
         sizes = np.concatenate([part[3] for part in parts])
-        words, tokens = np.unique(np.concatenate([part[2] for part in parts]), return_inverse=True)
+        hashes = np.concatenate([part[2] for part in parts])
+        words = _distinct(hashes)
+        tokens = _find(words, hashes)
         counts = np.bincount(tokens[np.repeat(learn, sizes)], minlength=len(words)).astype(np.int32)
         borders = np.concatenate([[0], np.cumsum(sizes)])
         one = lambda values: pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
@@ -94,9 +96,17 @@ def _gram_hashes(words: np.ndarray, tokens: np.ndarray, borders: np.ndarray, ord
     return grams
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    """Distinct values in ascending order; sorting them is much faster than hashing."""
+    values = np.sort(values)
+    first = np.ones(len(values), bool)
+    np.not_equal(values[1:], values[:-1], out=first[1:])
+    return values[first]
+
+
 def _count_grams(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-grams in ascending order, and how often each occurs in texts to learn from."""
-    keys = np.unique(grams[grams != 0])
+    keys = _distinct(grams[grams != 0])
     seen, times = np.unique(grams[learned & (grams != 0)], return_counts=True)
     counts = np.zeros(len(keys), np.int64)
     counts[np.searchsorted(keys, seen)] = times
@@ -104,14 +114,23 @@ def _count_grams(grams: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """The place of each wanted value among ascending keys, or -1."""
+    """The place of each wanted hash among ascending keys, or -1.
+
+    Hashes are spread evenly, so the first bits of one nearly tell its place.
+    """
     if not len(keys):
         return np.full(len(wanted), -1)
-    # Searching in ascending order is faster, as neighbours are near each other.
-    order, at = np.argsort(wanted), np.empty(len(wanted), np.int64)
-    at[order] = np.searchsorted(keys, wanted[order])
-    np.minimum(at, len(keys) - 1, out=at)
-    return np.where(keys[at] == wanted, at, -1)
+    low, span = keys[0], int(keys[-1] - keys[0])
+    shift = np.uint64(max(0, span.bit_length() - len(keys).bit_length()))
+    sizes = np.bincount(((keys - low) >> shift).astype(np.int64))
+    at = (np.cumsum(sizes) - sizes)[np.minimum((wanted - low) >> shift, np.uint64(len(sizes) - 1)).astype(np.int64)]
+    keys = np.append(keys, np.uint64(2**64 - 1))
+    behind = np.flatnonzero(keys[at] < wanted)
+    while len(behind):
+        at[behind] += 1
+        behind = behind[keys[at[behind]] < wanted[behind]]
+    at[(keys[at] != wanted) | (at == len(keys) - 1)] = -1
+    return at
 
 
 def _pack(values: np.ndarray) -> bytes:
@@ -130,40 +149,42 @@ def _unpack(data: bytes, kind: type) -> np.ndarray:
     return np.cumsum(values, dtype=kind) if kind is np.uint64 else values
 
 
-def _in_ranges(block: int, keys: np.ndarray, values: np.ndarray, bits: int) -> pa.RecordBatch:
-    """A row for each range of ascending keys, by their first bits."""
+def _in_ranges(block: int, keys: np.ndarray, values: np.ndarray, bits: int, length: int = 0) -> pa.RecordBatch:
+    """A row for each range of ascending keys, by their first bits.
+
+    Each length of n-grams has ranges of its own, after those of shorter ones.
+    """
     borders = np.searchsorted(keys >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64))
     ranges = np.flatnonzero(np.diff(borders))
     parts = [slice(borders[k], borders[k + 1]) for k in ranges]
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.full(len(ranges), block)), pa.array(ranges), pa.array([_pack(keys[x]) for x in parts], pa.binary()),
+        [pa.array(np.full(len(ranges), block)), pa.array(ranges + (length << bits)), pa.array([_pack(keys[x]) for x in parts], pa.binary()),
          pa.array([_pack(values[x]) for x in parts], pa.binary())], ["block", "range", "keys", "values"])
 
 
 def _sum_over_blocks(parts: DataFrame, least: int) -> DataFrame:
     """Sums of each key's values over all blocks, sent to each block that has the key.
 
-    Keys whose sum is below ``least`` are left out. ``first`` marks each key in
-    one of its blocks.
+    A block finds its keys again, so it only gets their sums, in the same order.
+    Sums below ``least`` become 0. ``first`` marks each other key in one of its
+    blocks.
     """
     def add_up(rows: pa.Table) -> pa.Table:
         lists = [_unpack(x.as_py(), np.uint64) for x in rows.column("keys")]
-        values = np.concatenate([_unpack(x.as_py(), np.int64) for x in rows.column("values")])
-        keys, first, at = np.unique(np.concatenate(lists), return_index=True, return_inverse=True)
-        sums = np.zeros(len(keys), np.int64)
-        np.add.at(sums, at, values)
+        borders, every = np.cumsum([len(own) for own in lists])[:-1], np.concatenate(lists)
+        keys = _distinct(every)
+        at = _find(keys, every)
+        sums, place = np.zeros(len(keys), np.int64), np.empty(len(keys), np.int64)
+        np.add.at(sums, at, np.concatenate([_unpack(x.as_py(), np.int64) for x in rows.column("values")]))
+        sums[sums < least] = 0
+        place[at] = np.arange(len(at))
         marks = np.zeros(len(at), bool)
-        marks[first] = True
-        out, start = [], 0
-        for block, own in zip(rows.column("block").to_pylist(), lists):
-            part = slice(start, start := start + len(own))
-            total = sums[at[part]]
-            if (kept := total >= least).any():
-                out.append((block, _pack(own[kept]), _pack(total[kept]), np.packbits(marks[part][kept]).tobytes()))
-        return pa.table({name: pa.array([row[k] for row in out], kind) for k, (name, kind) in enumerate(
-            [("to", pa.int64()), ("keys", pa.binary()), ("sums", pa.binary()), ("first", pa.binary())])})
+        marks[place[sums > 0]] = True
+        return pa.table({"to": rows.column("block"), "range": rows.column("range"),
+                         "sums": pa.array([_pack(x) for x in np.split(sums[at], borders)], pa.binary()),
+                         "first": pa.array([np.packbits(x).tobytes() for x in np.split(marks, borders)], pa.binary())})
 
-    return parts.groupBy("range").applyInArrow(add_up, "to long, keys binary, sums binary, first binary")
+    return parts.groupBy("range").applyInArrow(add_up, "to long, range long, sums binary, first binary")
 
 
 def _in_turns(blocks: DataFrame, others: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: str,
@@ -174,22 +195,38 @@ def _in_turns(blocks: DataFrame, others: DataFrame, work: Callable[[pa.Table, pa
         others.filter(mine("to", turn)).groupBy("to")).applyInArrow(work, schema), name) for turn in range(TURNS)])
 
 
-def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Keys in ascending order, their sums and marks, from the rows of a block."""
-    lists = [_unpack(x.as_py(), np.uint64) for x in rows.column("keys")]
-    keys = np.concatenate([np.empty(0, np.uint64), *lists])
-    sums = np.concatenate([np.empty(0, np.int64), *(_unpack(x.as_py(), np.int64) for x in rows.column("sums"))])
-    first = np.concatenate([np.empty(0, bool), *(np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=len(own)).astype(bool)
-                                                 for x, own in zip(rows.column("first"), lists))])
-    order = np.argsort(keys)
-    return keys[order], sums[order], first[order]
+def _joined(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """Sums and marks of all keys of a block, in the order of its ranges."""
+    order = np.argsort(rows.column("range").to_numpy()).tolist()
+    lists = [_unpack(rows.column("sums")[k].as_py(), np.int64) for k in order]
+    marks = [np.unpackbits(np.frombuffer(rows.column("first")[k].as_py(), np.uint8), count=len(own)).astype(bool)
+             for k, own in zip(order, lists)]
+    return np.concatenate([np.empty(0, np.int64), *lists]), np.concatenate([np.empty(0, bool), *marks])
+
+
+def _place_arcs(grams: list[np.ndarray], arcs: tuple) -> tuple[list[tuple], np.ndarray]:
+    """The arcs of each length from two words on, and all states in ascending order.
+
+    ``arcs`` has the sums and marks of all distinct n-grams. Those of arcs are
+    returned, with the place of the arc that ends at each token, or -1. Words
+    are states even if only other blocks have seen their arcs.
+    """
+    placed, states, start = [], [grams[0][:0], grams[0]], 0
+    for longer in grams[1:]:
+        keys = _distinct(longer[longer != 0])
+        sums, first = (values[start : start + len(keys)] for values in arcs)
+        start, kept = start + len(keys), sums > 0
+        placed.append((sums[kept], first[kept], _find(keys[kept], longer)))
+        states.append(keys[kept])
+    return placed, _distinct(np.concatenate(states[:-1]))
 
 
 def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame, DataFrame]:
     """For each block, the arcs and the failure arcs that its texts can use.
 
     An n-gram of two words and more that occurs at least twice is an arc, from
-    the words before its last one. The first table has how often each occurs.
+    the words before its last one. The first table has how often each occurs,
+    and 0 for other n-grams.
     The second has, for words with arcs, the counts of all their arcs less the
     discounts, in units of ``1 / UNITS``: what the failure arc doesn't get.
     """
@@ -199,26 +236,17 @@ def _learn_ngrams(blocks: DataFrame, order: int, bits: int) -> tuple[DataFrame,
             words, tokens, borders, learn = _read(row)
             # None if single words are all that is asked for.
             for grams in _gram_hashes(words, tokens, borders, min(length, order))[1:][-1:]:
-                yield _in_ranges(row["block"], *_count_grams(grams, np.repeat(learn, np.diff(borders))), bits)
+                yield _in_ranges(row["block"], *_count_grams(grams, np.repeat(learn, np.diff(borders))), bits, length)
 
     def add_arcs(block: pa.Table, arcs: pa.Table) -> pa.Table:
         row = _only_row(block)
         grams = _gram_hashes(*_read(row)[:3], order)
-        keys, counts, first = _joined(arcs)
-        # Any known words of the block may have arcs that only other blocks have seen.
-        states, values = [grams[0][:0], *([np.unique(grams[0])] if order > 1 else [])], []
-        for length, (shorter, longer) in enumerate(zip(grams, grams[1:]), 2):
-            ends = np.full(len(keys), -1)
-            at = _find(keys, longer)
-            ends[at[at >= 0]] = np.flatnonzero(at >= 0)
-            if length < order:
-                states.append(keys[ends >= 0])
-            own = (ends >= 0) & first
-            values.append((shorter[ends[own] - 1], UNITS * counts[own] - int(UNITS * DISCOUNT)))
-        states = np.unique(np.concatenate(states))
+        placed, states = _place_arcs(grams, _joined(arcs))
         sums = np.zeros(len(states), np.int64)
-        for before, value in values:
-            np.add.at(sums, _find(states, before), value)
+        for shorter, (counts, first, at) in zip(grams, placed):
+            ends = np.empty(len(counts), np.int64)
+            ends[at[at >= 0]] = np.flatnonzero(at >= 0)
+            np.add.at(sums, _find(states, shorter[ends[first] - 1]), UNITS * counts[first] - int(UNITS * DISCOUNT))
         return pa.Table.from_batches([_in_ranges(row["block"], states, sums, bits)])
 
     schema = "block long, range long, keys binary, values binary"
@@ -245,14 +273,15 @@ def _follow_arcs(grams: list[np.ndarray], counts: np.ndarray, chances: np.ndarra
     the token adds its part to what the failure arc passes on from the state
     with one word less, so that each state's probabilities sum to 1.
     """
-    for shorter, longer in zip(grams, grams[1:]):
+    placed, states = _place_arcs(grams, arcs)
+    states, kept = states[held[0] > 0], held[0][held[0] > 0]
+    for shorter, longer, (sums, _, at) in zip(grams, grams[1:], placed):
         ends = np.flatnonzero(longer)
-        state = _find(held[0], shorter[ends - 1])
+        state = _find(states, shorter[ends - 1])
         ends, state = ends[state >= 0], state[state >= 0]
         chances = chances.copy()
-        chances[ends] *= 1 - held[1][state] / UNITS / counts[ends - 1]
-        at = _find(arcs[0], longer)
-        ends, found = np.flatnonzero(at >= 0), arcs[1][at[at >= 0]]
+        chances[ends] *= 1 - kept[state] / UNITS / counts[ends - 1]
+        ends, found = np.flatnonzero(at >= 0), sums[at[at >= 0]]
         chances[ends] += (found - DISCOUNT) / counts[ends - 1]
         counts = np.zeros(len(longer), np.int64)
         counts[ends] = found
