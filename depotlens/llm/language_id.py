@@ -76,6 +76,7 @@ class _Vectors:
 
 @lru_cache(maxsize=1)
 def _vectors() -> _Vectors:
+    """The vectors a task remembers. It clears them at its end, as its worker goes on to other steps."""
     return _Vectors()
 
 
@@ -91,6 +92,7 @@ def learn_languages(docs: DataFrame, text: str = "text", lang: str = "lang") ->
             for language, value in zip(batch.column(0).to_pylist(), batch.column(1)):
                 bundle = _vectors().bundle(_trigrams(value.as_py()))
                 sums[language] = sums.get(language, 0) + bundle.astype(np.float64)
+        _vectors.cache_clear()
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(sums), pa.string()), pa.array([v.tolist() for v in sums.values()], pa.list_(pa.float64()))],
             ["lang", "vector"])
@@ -150,6 +152,7 @@ def identify_languages(docs: DataFrame, prototypes: dict[str, np.ndarray], id: s
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([x for x, _ in found], pa.string()), pa.array([x for _, x in found], pa.float64())],
                 ["doc_id", "lang_pred", "score"])
+        _vectors.cache_clear()
 
     rows = docs.select(docs[id].cast("long").alias("doc_id"), docs[text].alias("text"))
     return rows.mapInArrow(compare, "doc_id long, lang_pred string, score double")
@@ -167,5 +170,6 @@ def keep_known(docs: DataFrame, prototypes: dict[str, np.ndarray], least: float,
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array([comparison.is_known(value.as_py(), least) for value in batch.column(place)], pa.bool_()))
+        _vectors.cache_clear()
 
     return docs.mapInArrow(keep, docs.schema)

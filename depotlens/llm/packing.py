@@ -20,22 +20,32 @@ END = 1
 
 
 @lru_cache(maxsize=1)
+def _plain_encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
+    """Encodes a text without special tokens as 32-bit ids."""
+    import tiktoken
+
+    with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as lines:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    plain = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> bytes:
+        return array("I", plain.encode_ordinary(text)).tobytes()
+
+    return encode
+
+
 def _encoder(tokenizer_dir: str) -> Callable[[str], bytes]:
     """Encodes a text as 32-bit ids, remembering the ids of frequent words.
 
     A border lies before each single blank and around each single line end, so
     that words can be encoded one by one. Texts with other white space are
     encoded whole, and those that hold the special token by its own tokenizer.
+    Each task makes its own encoder: a worker goes on to other steps, which
+    need the memory of its words.
     """
-    import tiktoken
     from tokenizers import Tokenizer
 
-    with open(f"{tokenizer_dir}/byte_bpe_50k.tiktoken", "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    plain = tiktoken.Encoding("bytes", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
-
-    def encode(text: str) -> bytes:
-        return array("I", plain.encode_ordinary(text)).tobytes()
+    encode = _plain_encoder(tokenizer_dir)
 
     class Words(dict):
         """Ids of words that come after ``before``."""

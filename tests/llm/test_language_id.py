@@ -1,5 +1,7 @@
 import random
 
+import pyarrow as pa
+
 from depotlens.llm import language_id
 from tests.llm.documents import empty_frame, odd_documents, odd_frame
 
@@ -42,3 +44,16 @@ def test_only_long_texts_in_no_known_language_are_rejected(spark):
     rows = [(0, "Avec."), (1, "zz"), (2, "the und"), (3, "жук дом лес " * 40), (4, "the ingand outhe " * 40), (5, "12 !"), (6, None)]
     kept = language_id.keep_known(spark.createDataFrame(rows, "doc_id long, text string"), prototypes, 0.1)
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 4]
+
+
+def test_workers_forget_vectors_after_their_task(spark):
+    """Workers are used again by later steps, which need the memory."""
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([language_id._vectors.cache_info().currsize])], ["n"])
+
+    docs = spark.createDataFrame(texts(3, 80), "doc_id long, text string, lang string").repartition(4)
+    prototypes = language_id.learn_languages(docs)
+    assert language_id.identify_languages(docs, prototypes).count() == 80
+    assert language_id.keep_known(docs, prototypes, 0.1).count() > 70
+    assert {r.n for r in spark.range(8).mapInArrow(remembered, "n long").collect()} == {0}

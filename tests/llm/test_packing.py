@@ -1,6 +1,7 @@
 import os
 import random
 import struct
+import tracemalloc
 from collections import defaultdict
 
 import pytest
@@ -57,3 +58,13 @@ def test_tree_finds_the_first_bin_with_room(seed):
 
 def test_empty_table(spark):
     assert packing.pack_sequences(empty_frame(spark), FOLDER).count() == 0
+
+
+def test_an_encoder_takes_its_words_with_it():
+    """Workers are used again by later steps, which need the memory."""
+    packing._encoder(FOLDER)("once")
+    tracemalloc.start()
+    packing._encoder(FOLDER)(" ".join(f"word{k}" for k in range(20_000)))
+    left = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert left < 1e6
