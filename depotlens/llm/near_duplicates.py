@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotlens.llm.components import connected_components
@@ -20,7 +20,7 @@ COUNT_BITS, COUNT_BLOCKS = 23, 64
 # Classes of shingles whose counts' parity a set remembers, in 64-bit words.
 # Sets from a certain size on also have more and finer classes.
 PARITY_WORDS, FINE_WORDS, FINE_SIZE = 16, 128, 800
-# Ids of texts to compare are sent to all tasks if there are no more than this
+# Ids of texts to compare or drop are sent to all tasks if there are no more than this
 # (16 MB); beyond it, texts are moved to the ids.
 BROADCAST_ROWS = 1_000_000
 # Texts that a task holds at once, with the hashes of all their words.
@@ -73,7 +73,7 @@ def _count_shingles(docs: DataFrame, width: int) -> np.ndarray:
     blocks = blocks.repartition("block", "part").select("block", "counts").mapInArrow(_sum_blocks, schema)
     blocks = blocks.repartition("block").mapInArrow(_sum_blocks, schema)
     total = np.zeros((COUNT_BLOCKS, (1 << COUNT_BITS) // COUNT_BLOCKS), np.int64)
-    for row in blocks.collect():
+    for row in save(blocks, "shingle-counts").collect():
         _add_counts(total[row.block], row.counts)
     return np.minimum(8 * np.log2(1 + total.ravel()), 255).astype(np.uint8)
 
@@ -120,6 +120,11 @@ def _describe_sets(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return save(docs.mapInArrow(describe, schema), "shingle-sets")
 
 
+def _sent_if_few(ids: DataFrame) -> DataFrame:
+    """Saved ids that a join sends to all tasks, so that texts stay where they are, unless there are too many."""
+    return F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids
+
+
 def _least_shared(size: Column, other: Column, percent: int) -> Column:
     """How many shingles two sets of these sizes must share."""
     return F.ceil(percent * (size + other) / (100 + percent))
@@ -168,9 +173,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, width: int, pe
     pairs = pairs.filter(differ <= F.col("size_a") + F.col("size_b") - 2 * least).select("a", "b", least.alias("least"))
     pairs = save(pairs, "likely-pairs")
     named = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct().join(sets.select("set", "doc_id"), "set")
-    named = save(named, "paired-sets")
-    if named.count() <= BROADCAST_ROWS:
-        named = F.broadcast(named)
+    named = _sent_if_few(save(named, "paired-sets"))
     members = save(docs.join(named, "doc_id").select("set", "text").mapInArrow(
         list_shingles, "set long, shingles array<long>"), "members")
 
@@ -223,12 +226,20 @@ def _name_groups(described: DataFrame, groups: DataFrame) -> DataFrame:
     return full.join(smallest, "component").unionByName(empty.withColumn("component_id", F.col("doc_id")))
 
 
-def _shared_rows(described: DataFrame) -> DataFrame:
-    """The rarest shingles of each set that are also among those of another."""
+def _shared_rows(described: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set that it may share with a similar one.
+
+    What follows a shingle in its set bounds how large a similar set can be in
+    which it is the first common one. In order of size, a row stays if the next
+    set is within its bound, or if it is within the bound of a set before it.
+    """
     rows = described.filter("size > 0").select("set", "size", F.posexplode("first").alias("place", "shingle"))
-    shared = rows.groupBy("shingle").agg(F.min("set").alias("low"), F.max("set").alias("high"))
-    shared = shared.filter("low < high").select("shingle")
-    return save(rows.join(shared, "shingle").distinct(), "shared-rows")
+    order = Window.partitionBy("shingle").orderBy("size", "set")
+    rows = rows.withColumn("last", F.lag("set").over(order)).filter("last is null or last != set").drop("last")
+    rows = rows.withColumn("bound", F.floor((100 + percent) * (F.col("size") - F.col("place")) / percent) - F.col("size"))
+    before = F.max("bound").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = rows.withColumns({"next": F.lead("size").over(order), "before": before})
+    return save(rows.filter("next <= bound or size <= before").drop("bound", "next", "before"), "shared-rows")
 
 
 def _paired_sets(described: DataFrame, rows: DataFrame) -> DataFrame:
@@ -245,9 +256,11 @@ def _link_sets(docs: DataFrame, described: DataFrame, width: int, percent: int)
     which joins most groups of near copies; then each remaining pair of
     different groups. The groups are those of all links.
     """
-    rows = _shared_rows(described)
+    rows = _shared_rows(described, percent)
     # Of near copies, the one with the fewest changes has the most shared shingles. It leads.
-    rows = rows.join(rows.groupBy("set").agg(F.count("*").alias("n")), "set")
+    # Only those count that a set of equal size could share first, as larger sets keep more.
+    even = F.col("size") - F.col("place") >= _least_shared(F.col("size"), F.col("size"), percent)
+    rows = rows.join(rows.groupBy("set").agg(F.count_if(even).alias("n")), "set")
     leaders = rows.groupBy("shingle").agg(F.max_by("set", F.struct("n", "set")).alias("leader"))
     rows = save(rows.drop("n").join(leaders, "shingle"), "led-rows")
 
@@ -280,4 +293,5 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80, i
     name = free_name(docs, "kept_id")
     groups = group_similar(docs, width, percent, id, text)
     others = groups.filter("doc_id != component_id").select(F.col("doc_id").alias(name)).distinct()
+    others = _sent_if_few(save(others, "near-copies"))
     return docs.join(others, docs[id] == others[name], "left_anti")

@@ -6,6 +6,7 @@ import pyarrow as pa
 
 from depotlens.llm import near_duplicates
 from depotlens.llm.components import connected_components
+from depotlens.llm.tables import setting
 from tests.llm.documents import empty_frame, odd_documents, odd_frame, prose
 
 
@@ -65,6 +66,35 @@ def test_one_document_of_each_group_stays(spark):
     assert {11, 15, None, 0, 1, 100} <= ids and not {12, 13, 14, 16} & ids
 
 
+def test_only_shingles_that_similar_sets_may_share_are_kept(spark):
+    """No pair of sets is lost, and a shingle that only sets of other sizes have goes."""
+    chance, percent, sets = random.Random(3), 80, []
+    for name in range(150):
+        size = chance.randrange(1, 60)
+        sets.append((name, size, chance.sample(range(40), size - -(-percent * size // 100) + 1)))
+    sets += [*sets[:20], (200, 10, [100, 101, 102]), (201, 500, [100, 101, 102])]
+    described = spark.createDataFrame(sets, "set long, size long, first array<long>").repartition(4)
+    expected = set()
+    for a, size_a, first_a in sets:
+        for b, size_b, first_b in sets:
+            least = -(-percent * (size_a + size_b) // (100 + percent))
+            if a < b and 100 * min(size_a, size_b) >= percent * max(size_a, size_b) and any(
+                    min(size_a - first_a.index(x), size_b - first_b.index(x)) >= least for x in {*first_a} & {*first_b}):
+                expected.add((a, b))
+    rows = near_duplicates._shared_rows(described, percent)
+    assert {(r.a, r.b) for r in near_duplicates._candidates(rows, rows, percent).collect()} == expected != set()
+    assert rows.count() == rows.select("set", "shingle").distinct().count()
+    assert rows.filter("shingle >= 100").isEmpty()
+
+
+def test_texts_stay_where_they_are_when_few_are_dropped(spark, capsys):
+    docs = odd_frame(spark)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        near_duplicates.keep_one_of_each_group(docs).explain()
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.range(300).selectExpr("(id * 7) % 301 as a", "((id + 1) * 7) % 301 as b")
     assert [r.component for r in connected_components(links).select("component").distinct().collect()] == [0]
